@@ -18,30 +18,38 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Date and time with a space or "T", then an optional +HH:MM / -HH:MM offset.
 TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])"
-    r"(([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    r"([+-]([01][0-9]|2[0-3]):[0-5][0-9])?$"
 )
 
+# White space removed around landed texts: space, tab, line breaks, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def trim_space(c: Column) -> Column:
     """Strip leading and trailing white space, tabs included."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
 
+def is_missing_text(c: Column, trimmed: Column | None = None) -> Column:
+    """True when a landed measure text is null or a missing token.
 
-def is_missing_text(c: Column) -> Column:
-    """True when a landed measure text is null or a missing token."""
-    return c.isNull() | trim_space(c).isin(*MISSING_TOKENS)
+    ``trimmed`` may pass an already trimmed copy of ``c`` to avoid trimming twice.
+    """
+    t = trim_space(c) if trimmed is None else trimmed
+    return c.isNull() | t.isin(*MISSING_TOKENS)
 
 
-def is_non_numeric_text(c: Column) -> Column:
+def is_non_numeric_text(c: Column, trimmed: Column | None = None) -> Column:
     """True when a text is present but is not a decimal number."""
-    return ~is_missing_text(c) & ~trim_space(c).rlike(NUMBER_PATTERN)
+    t = trim_space(c) if trimmed is None else trimmed
+    return ~is_missing_text(c, t) & ~t.rlike(NUMBER_PATTERN)
 
 
-def parse_number(c: Column) -> Column:
+def parse_number(c: Column, trimmed: Column | None = None) -> Column:
     """The value of a numeric text; null for missing or non-numeric text."""
-    t = trim_space(c)
-    return F.when(c.isNotNull() & t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    t = trim_space(c) if trimmed is None else trimmed
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def nan_to_null(c: Column) -> Column:
@@ -49,22 +57,23 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def parse_local_time(text: Column, local_offset_seconds: int) -> Column:
+def parse_local_time(text: Column, local_offset_seconds: int, trimmed: Column | None = None) -> Column:
     """Parse a landed timestamp text into the local wall clock.
 
     A text without offset is UTC. The result is ``timestamp_ntz``; texts that do
     not name a real date and time give null. The computation does not depend on
-    the session time zone.
+    the session time zone. One pattern check validates the layout; the fields are
+    then read at fixed positions.
     """
-    t = trim_space(text)
+    t = trim_space(text) if trimmed is None else trimmed
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
 
-    wall = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    sign = F.when(F.regexp_extract(t, TIME_PATTERN, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    has_offset = F.regexp_extract(t, TIME_PATTERN, 7) != ""
-    offset = F.when(has_offset, sign * (part(9) * 3600 + part(10) * 60)).otherwise(F.lit(0))
+    wall = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    has_offset = F.length(t) == 25
+    sign = F.when(F.substring(t, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(has_offset, sign * (part(21, 2) * 3600 + part(24, 2) * 60)).otherwise(F.lit(0))
     shift = F.lit(local_offset_seconds) - offset
     return F.when(t.rlike(TIME_PATTERN), F.timestamp_add("SECOND", shift, wall))
 

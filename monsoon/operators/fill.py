@@ -38,11 +38,16 @@ def interpolate_linear(
     back = Window.partitionBy(*keys).orderBy(F.col(time_col).asc()).rowsBetween(Window.unboundedPreceding, 0)
     ahead = Window.partitionBy(*keys).orderBy(F.col(time_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     t = F.col(time_col)
-    looked = daily
-    for c in cols:
-        point = F.when(F.col(c).isNotNull(), F.struct(t.alias("t"), F.col(c).alias("v")))
-        looked = looked.withColumn(f"_prev_{c}", F.last(point, ignorenulls=True).over(back))
-        looked = looked.withColumn(f"_next_{c}", F.last(point, ignorenulls=True).over(ahead))
+
+    def point(c: str):
+        return F.when(F.col(c).isNotNull(), F.struct(t.alias("t"), F.col(c).alias("v")))
+
+    # All look-backs share one window and all look-aheads another: two sorts in total.
+    looked = daily.select(
+        "*",
+        *[F.last(point(c), ignorenulls=True).over(back).alias(f"_prev_{c}") for c in cols],
+        *[F.last(point(c), ignorenulls=True).over(ahead).alias(f"_next_{c}") for c in cols],
+    )
     filled = {}
     for c in cols:
         p, n = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
@@ -53,7 +58,7 @@ def interpolate_linear(
             .when(p.isNotNull() & n.isNotNull(), inner)
             .otherwise(F.coalesce(p["v"], n["v"]))
         )
-    return looked.withColumns(filled).select(*daily.columns)
+    return looked.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in daily.columns])
 
 
 def fill_daily_weather(daily: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG, Config
+from monsoon.functions.flags import any_true, count_true, labels_where
 from monsoon.functions.parsing import trim_space
 from monsoon.operators.rules import (
     AQ_NEG,
@@ -69,7 +70,7 @@ def missing_values(weather: DataFrame, air: DataFrame, cfg: Config = DEFAULT_CON
             "src_seq",
             "station_id",
             "time",
-            F.size(F.filter("_missing", lambda x: x)).cast("int").alias("missing_cells"),
+            count_true(F.col("_missing"), 5).cast("int").alias("missing_cells"),
         )
 
     return one(weather, "weather").unionByName(one(air, "air"))
@@ -77,11 +78,9 @@ def missing_values(weather: DataFrame, air: DataFrame, cfg: Config = DEFAULT_CON
 
 def non_numeric(weather: DataFrame) -> DataFrame:
     """DTYPE-1 rows with the names of the measures whose text is not a number."""
-    names = F.array_compact(
-        F.array(*[F.when(F.col("_non_numeric")[i], F.lit(m)) for i, m in enumerate(WEATHER_MEASURES)])
-    )
+    names = labels_where([(F.col("_non_numeric")[i], m) for i, m in enumerate(WEATHER_MEASURES)])
     return (
-        weather.where(F.exists("_non_numeric", lambda x: x))
+        weather.where(any_true(F.col("_non_numeric"), len(WEATHER_MEASURES)))
         .select("src_seq", "station_id", "time", names.alias("bad_columns"))
     )
 

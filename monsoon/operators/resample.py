@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG, Config
@@ -32,6 +32,14 @@ def bucket(time_col: Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def _step_back(c: Column, grain: str) -> Column:
+    if grain == "day":
+        return F.date_sub(c, 1)
+    if grain == "week":
+        return F.date_sub(c, 7)
+    return F.add_months(c, -1)
+
+
 def densify(
     agg: DataFrame,
     grain: str,
@@ -39,14 +47,29 @@ def densify(
     time_col: str = "time",
     defaults: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Emit every bucket between each key's first and last bucket; fill empty ones with ``defaults``."""
+    """Emit every bucket between each key's first and last bucket; fill empty ones with ``defaults``.
+
+    Each bucket row also emits the empty buckets up to the key's next bucket
+    (found with ``lead``), so densifying needs no calendar join and no second
+    look at the readings. The window is partitioned by the series key, whose
+    bucketed rows are few, and later fills reuse that partitioning.
+    """
     keys = list(keys)
-    span = agg.groupBy(*keys).agg(F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
-    calendar = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(STEPS[grain]))).alias(time_col))
-    dense = calendar.join(agg, [*keys, time_col], "left")
-    if defaults:
-        dense = dense.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
-    return dense.select(*agg.columns)
+    defaults = dict(defaults or {})
+    order = Window.partitionBy(*keys).orderBy(time_col)
+    t = F.col(time_col)
+    stop = F.greatest(t, F.coalesce(_step_back(F.lead(time_col).over(order), grain), t))
+    values = [c for c in agg.columns if c not in keys and c != time_col]
+    spread = agg.withColumn("_stop", stop).select(
+        *keys,
+        F.posexplode(F.sequence(t, F.col("_stop"), F.expr(STEPS[grain]))).alias("_i", "_t"),
+        *values,
+    )
+    filled = {
+        c: F.when(F.col("_i") == 0, F.col(c)).otherwise(defaults.get(c, F.lit(None)).cast(agg.schema[c].dataType))
+        for c in values
+    }
+    return spread.select(*keys, F.col("_t").alias(time_col), *[filled[c].alias(c) for c in values]).select(*agg.columns)
 
 
 def resample_calendar(

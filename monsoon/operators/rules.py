@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG, Config
-from monsoon.functions.flags import empty_flags
+from monsoon.functions.flags import any_true, empty_flags, labels_where
 from monsoon.functions.parsing import trim_space
 from monsoon.schemas import AIR_MEASURES
 
@@ -46,6 +46,14 @@ class Rule:
     repairs: tuple[tuple[str, Callable[[], Column]], ...] = field(default=())
 
 
+def any_of(conds) -> Column:
+    """Logical OR of conditions; a null condition counts as false."""
+    out = F.coalesce(conds[0], F.lit(False))
+    for cond in conds[1:]:
+        out = out | F.coalesce(cond, F.lit(False))
+    return out
+
+
 def _null() -> Column:
     return F.lit(None).cast("double")
 
@@ -78,7 +86,7 @@ def air_specific_rules(cfg: Config = DEFAULT_CONFIG) -> list[Rule]:
     hour = F.hour(c("time"))
     return [
         Rule(AQ_NEG, "an air-quality measure below zero",
-             lambda: F.exists(F.array(*[c(m) for m in AIR_MEASURES]), lambda x: x < 0),
+             lambda: any_of([c(m) < 0 for m in AIR_MEASURES]),
              tuple((m, _null) for m in AIR_MEASURES)),
         Rule(AQ_PM, "PM2.5 above PM10",
              lambda: c("pm2_5") > c("pm10"),
@@ -96,8 +104,8 @@ def general_rules(cfg: Config = DEFAULT_CONFIG) -> list[Rule]:
     """
     c = F.col
     return [
-        Rule(DTYPE, "a measure text that is not a number", lambda: F.exists(c("_non_numeric"), lambda x: x)),
-        Rule(MISSING, "a missing measure", lambda: F.exists(c("_missing"), lambda x: x)),
+        Rule(DTYPE, "a measure text that is not a number", lambda: any_true(c("_non_numeric"), 5)),
+        Rule(MISSING, "a missing measure", lambda: any_true(c("_missing"), 5)),
         Rule(DUPLICATE, "a later arrival of a station hour already received",
              lambda: c("src_seq") > c("first_src_seq")),
         Rule(TIMEZONE, f"a timestamp not sent with the {cfg.local_offset} offset",
@@ -130,17 +138,20 @@ def rule_hit(rule: Rule) -> Column:
 def apply_rules(df: DataFrame, rules: Sequence[Rule], flags_col: str = "qa_flags") -> DataFrame:
     """Append the ids of failed rules to ``flags_col`` in one projection; rows are kept."""
     row_rules = [r for r in rules if r.predicate is not None]
-    hits = F.array_compact(F.array(*[F.when(rule_hit(r), F.lit(r.id)) for r in row_rules]))
+    hits = labels_where([(rule_hit(r), r.id) for r in row_rules])
     existing = F.coalesce(F.col(flags_col), empty_flags()) if flags_col in df.columns else empty_flags()
     return df.withColumn(flags_col, F.concat(existing, hits))
 
 
 def apply_repairs(df: DataFrame, rules: Sequence[Rule], flags_col: str = "qa_flags") -> DataFrame:
-    """Blank or correct values of flagged rows, rule by rule, driven by the flags."""
-    out = df
+    """Blank or correct values of flagged rows, rule by rule, driven by the flags.
+
+    Repairs are folded into one expression per column, later rules taking
+    precedence, and applied in a single projection.
+    """
+    exprs: dict[str, Column] = {}
     for r in rules:
-        if not r.repairs:
-            continue
-        flagged = F.array_contains(F.col(flags_col), r.id)
-        out = out.withColumns({col: F.when(flagged, value()).otherwise(F.col(col)) for col, value in r.repairs})
-    return out
+        for col, value in r.repairs:
+            current = exprs.get(col, F.col(col))
+            exprs[col] = F.when(F.array_contains(F.col(flags_col), r.id), value()).otherwise(current)
+    return df.withColumns(exprs) if exprs else df

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG
+from monsoon.functions.flags import labels_where
 from monsoon.operators import cleaning, quality, resample
 from monsoon.plans import processing
 from monsoon.schemas import AIR_MEASURES, WEATHER_MEASURES
@@ -112,7 +113,7 @@ def qa_calm_wind_logic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qa_air_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = F.array_compact(F.array(*[F.when(F.col(m) < 0, F.lit(m)) for m in AIR_MEASURES]))
+    names = labels_where([(F.col(m) < 0, m) for m in AIR_MEASURES])
     return quality.rule_rows(_air(spark, data_dir), "air", "AQ-NEG-1", CFG).select(
         "src_seq", "station_id", "time", names.alias("negative_columns")
     )

@@ -95,10 +95,15 @@ def report_files(s: Stages, cfg: Config = DEFAULT_CONFIG, folder: str = "qa_repo
     Per station: ``qa_summary_{rule_set}.json`` for each rule set and
     ``qa_impact_report.json``, under ``{folder}/{station_id}/``.
     """
-    summaries = audit.rule_summary_json(rule_summary(s, cfg)).select(
+    from pyspark import StorageLevel
+
+    w_counts, a_counts = (c.persist(StorageLevel.MEMORY_AND_DISK) for c in counts(s, cfg))
+    summary = quality.rule_summary(w_counts, a_counts, cfg)
+    cleaned = audit.cleaning_impact(w_counts, "weather").unionByName(audit.cleaning_impact(a_counts, "air"))
+    summaries = audit.rule_summary_json(summary).select(
         F.format_string(f"{folder}/%d/qa_summary_%s.json", "station_id", "rule_set").alias("file_name"), "content"
     )
-    impact = audit.impact_report_json(cleaning_impact(s), fill_impact(s)).select(
+    impact = audit.impact_report_json(cleaned, fill_impact(s)).select(
         F.format_string(f"{folder}/%d/qa_impact_report.json", "station_id").alias("file_name"), "content"
     )
     return summaries.unionByName(impact).withColumn("landed_at", F.current_timestamp())
@@ -118,6 +123,7 @@ def run_processing(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config
     paths = {name: f"{out_dir}/{name}" for name in names}
     wp = landed.parse_weather(landed.read_landed(spark, data_dir, "weather_obs"), cfg).persist(StorageLevel.MEMORY_AND_DISK)
     ap = landed.parse_air(landed.read_landed(spark, data_dir, "air_obs"), cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [wp, ap]
     try:
         landed.bad_time_rows(wp, "weather").unionByName(landed.bad_time_rows(ap, "air")).write.parquet(paths["quarantine"])
         good_w = wp.where(F.col("time").isNotNull())
@@ -131,11 +137,21 @@ def run_processing(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config
             spark.read.parquet(paths["weather_clean"]),
             spark.read.parquet(paths["air_clean"]),
         )
+        # Daily stages are small (one row per station day) and feed the joined
+        # table and every fill counter; keep them rather than recompute them.
+        s = Stages(
+            s.weather_parsed,
+            s.air_parsed,
+            s.weather_clean,
+            s.air_clean,
+            *[d.persist(StorageLevel.MEMORY_AND_DISK) for d in (s.daily_weather, s.daily_air, s.filled_weather, s.filled_air, s.joined)],
+        )
+        kept.extend([s.daily_weather, s.daily_air, s.filled_weather, s.filled_air, s.joined])
         s.joined.write.parquet(paths["daily_unrounded"])
         report_files(s, cfg).write.parquet(paths["report_files"])
     finally:
-        wp.unpersist()
-        ap.unpersist()
+        for df in kept:
+            df.unpersist()
     daily = spark.read.parquet(paths["daily_unrounded"])
     by_station_year = ["station_id", "year"]
     (

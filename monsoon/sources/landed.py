@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG, Config
 from monsoon.functions.parsing import (
+    trim_space,
     is_missing_text,
     is_non_numeric_text,
     nan_to_null,
@@ -22,9 +23,20 @@ from monsoon.functions.parsing import (
 from monsoon.schemas import AIR_MEASURES, LANDED, WEATHER_MEASURES
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed parquet table with its explicit schema (no inference)."""
-    return spark.read.schema(LANDED[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_landed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed parquet table with its explicit schema (no inference).
+
+    With ``spread``, a table that arrives in fewer splits than the session's
+    default parallelism (a single small file, say) is spread round-robin before
+    the row-local parsing, so parsing is not left to one task. Inputs already
+    split across the cluster are read as they are, without a shuffle.
+    """
+    df = spark.read.schema(LANDED[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def parse_weather(raw: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -32,16 +44,22 @@ def parse_weather(raw: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
 
     Besides the typed measures, each row keeps two boolean arrays in measure
     order: which texts are missing and which are present but not numbers. The
-    quality rules and audits read them; Catalyst prunes them when unused.
+    quality rules and audits read them; Catalyst prunes them when unused. Texts
+    are trimmed once, in their own projection.
     """
-    return raw.select(
+    trimmed = raw.select(
+        "*",
+        trim_space(F.col("time_text")).alias("_t_time"),
+        *[trim_space(F.col(m)).alias(f"_t_{m}") for m in WEATHER_MEASURES],
+    )
+    return trimmed.select(
         "src_seq",
         "station_id",
-        parse_local_time(F.col("time_text"), cfg.local_offset_seconds).alias("time"),
+        parse_local_time(F.col("time_text"), cfg.local_offset_seconds, F.col("_t_time")).alias("time"),
         "time_text",
-        *[parse_number(F.col(m)).alias(m) for m in WEATHER_MEASURES],
-        F.array(*[is_missing_text(F.col(m)) for m in WEATHER_MEASURES]).alias("_missing"),
-        F.array(*[is_non_numeric_text(F.col(m)) for m in WEATHER_MEASURES]).alias("_non_numeric"),
+        *[parse_number(F.col(m), F.col(f"_t_{m}")).alias(m) for m in WEATHER_MEASURES],
+        F.array(*[is_missing_text(F.col(m), F.col(f"_t_{m}")) for m in WEATHER_MEASURES]).alias("_missing"),
+        F.array(*[is_non_numeric_text(F.col(m), F.col(f"_t_{m}")) for m in WEATHER_MEASURES]).alias("_non_numeric"),
         "source_file",
         "ingested_at",
     )
