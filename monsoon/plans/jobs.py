@@ -248,3 +248,283 @@ def run_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     s = processing.stages(spark, data_dir, CFG)
     report = audit.qa_report(processing.rule_summary(s, CFG).drop("ord"), processing.cleaning_impact(s), processing.fill_impact(s))
     return _written(spark, report.orderBy("station_id", "source", "id"), "qa_report")
+
+
+# Landed report files ----------------------------------------------------------------
+
+
+def _report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.read_landed(spark, data_dir, "report_files", spread=False)
+
+
+def classify_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.sources import report_files
+
+    return report_files.classify_report_files(_report_files(spark, data_dir))
+
+
+def flatten_rule_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.sources import report_files
+
+    return report_files.flatten_rule_summaries(_report_files(spark, data_dir))
+
+
+def flatten_impact_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.sources import report_files
+
+    return report_files.flatten_impact_reports(_report_files(spark, data_dir))
+
+
+def consolidated_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report-merging job: writes the merged table and the list of skipped files."""
+    from monsoon.plans import reporting
+
+    paths = reporting.run_report_merge(spark, _report_files(spark, data_dir), new_run_dir(spark, "report_merge"))
+    return spark.read.parquet(paths["report"]).orderBy("id", "file_name")
+
+
+def qa_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.sources import report_files
+
+    files = _report_files(spark, data_dir)
+    return report_files.report_preview(report_files.consolidated_report(files))
+
+
+def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each station's rule summaries and impact report as JSON files; returns what was written."""
+    from monsoon.plans import reporting
+
+    s = processing.stages(spark, data_dir, CFG)
+    out = new_run_dir(spark, "report_json")
+    reporting.write_report_json(processing.report_files(s, CFG), out)
+    return reporting.read_report_json(spark, out)
+
+
+# Chart tables -----------------------------------------------------------------------
+
+
+def _daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return processing.export_daily(processing.stages(spark, data_dir, CFG).joined, CFG)
+
+
+def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resample.monthly_summary(processing.stages(spark, data_dir, CFG).joined, CFG)
+
+
+def monthly_pm25_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import charts
+
+    return charts.monthly_pm25_trend(_monthly(spark, data_dir))
+
+
+def rainy_vs_polluted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import charts
+
+    return charts.rainy_vs_polluted_days(_monthly(spark, data_dir))
+
+
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import charts
+
+    return charts.wind_rose(_daily_export(spark, data_dir), CFG)
+
+
+def rain_pm25_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import charts
+
+    return charts.rain_pm25_points(_daily_export(spark, data_dir))
+
+
+def rain_pm25_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import charts
+
+    return charts.rain_pm25_trend(_daily_export(spark, data_dir))
+
+
+def month_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import charts
+
+    return charts.month_weekday_heatmap(_daily_export(spark, data_dir))
+
+
+# Holiday analysis -------------------------------------------------------------------
+
+
+def _split(spark: SparkSession, data_dir: str):
+    from monsoon.operators import model
+
+    daily = _written(spark, _daily_export(spark, data_dir), "daily")
+    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    holidays = landed.read_landed(spark, data_dir, "holidays", spread=False)
+    return model.holiday_split(daily, stations, holidays), daily
+
+
+def holiday_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir)[0]
+
+
+def fit_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import model
+
+    split, daily = _split(spark, data_dir)
+    return model.fit_weather_model(split, daily)
+
+
+def pooled_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import model
+
+    split, daily = _split(spark, data_dir)
+    return model.pooled_weather_model(split, daily)
+
+
+def counterfactual_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import model
+
+    split, daily = _split(spark, data_dir)
+    return model.counterfactual_series(split, daily, model.fit_weather_model(split, daily))
+
+
+def model_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import model
+
+    split, daily = _split(spark, data_dir)
+    return model.model_mae(model.counterfactual_series(split, daily, model.fit_weather_model(split, daily)))
+
+
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday analysis job: writes the counterfactual chart table and returns the effects."""
+    from monsoon.plans import analysis
+
+    daily = _written(spark, _daily_export(spark, data_dir), "daily")
+    paths = analysis.run_holiday_analysis(
+        spark,
+        daily,
+        landed.read_landed(spark, data_dir, "stations", spread=False),
+        landed.read_landed(spark, data_dir, "holidays", spread=False),
+        new_run_dir(spark, "holiday_analysis"),
+    )
+    return spark.read.parquet(paths["effect"])
+
+
+# Profiles and other views ---------------------------------------------------------------
+
+
+def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import profiles
+
+    return profiles.conflicting_duplicates(_weather(spark, data_dir))
+
+
+def late_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import profiles
+
+    return profiles.late_row_profile(_weather(spark, data_dir), "weather", CFG).unionByName(
+        profiles.late_row_profile(_air(spark, data_dir), "air", CFG)
+    )
+
+
+def station_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import profiles
+
+    w = quality.first_arrivals(_weather(spark, data_dir))
+    a = quality.first_arrivals(_air(spark, data_dir))
+    return profiles.station_year_completeness(w, "weather", CFG).unionByName(
+        profiles.station_year_completeness(a, "air", CFG)
+    )
+
+
+def hourly_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import profiles
+
+    return profiles.hourly_calendar_labels(_weather(spark, data_dir))
+
+
+def select_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import profiles
+
+    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    return profiles.select_observations(_weather(spark, data_dir), stations)
+
+
+def unpack_air_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpacks landed responses and writes them as an hourly air table."""
+    from monsoon.sources import responses
+
+    raw = landed.read_landed(spark, data_dir, "air_responses")
+    return _written(spark, responses.unpack_responses(responses.distinct_responses(raw), CFG), "unpacked_air")
+
+
+# Approximate scans --------------------------------------------------------------------
+
+
+def daily_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import approx
+
+    return approx.daily_percentiles_approx(cleaning.weather_clean(_weather(spark, data_dir), CFG))
+
+
+def distinct_hours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import approx
+
+    return approx.distinct_hours_approx(_weather(spark, data_dir), "weather", CFG.years).unionByName(
+        approx.distinct_hours_approx(_air(spark, data_dir), "air", CFG.years)
+    )
+
+
+def monthly_pm25_p95_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators import approx
+
+    return approx.monthly_pm25_p95_approx(cleaning.air_clean(_air(spark, data_dir), CFG))
+
+
+# Files --------------------------------------------------------------------------------
+
+
+def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports daily, weekly and monthly tables as CSV; returns the list of written folders and rows."""
+    from monsoon.sources import csv_tables
+
+    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    joined = _written(spark, processing.stages(spark, data_dir, CFG).joined, "daily")
+    out = new_run_dir(spark, "csv_export")
+    tables = {
+        "daily": processing.export_daily(joined, CFG),
+        "weekly": resample.weekly_pressure(joined, CFG),
+        "monthly": resample.monthly_summary(joined, CFG),
+    }
+    for grain, df in tables.items():
+        csv_tables.write_table_csv(df, stations, f"{out}/{grain}", grain, CFG)
+    listing = None
+    for grain in tables:
+        part = spark.read.option("header", True).csv(f"{out}/{grain}").groupBy("file").agg(F.count("*").alias("rows"))
+        part = part.select(F.lit(grain).alias("grain"), "file", "rows")
+        listing = part if listing is None else listing.unionByName(part)
+    return listing
+
+
+def read_processed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the daily table as CSV and reads it back as a typed daily table."""
+    from monsoon.sources import csv_tables
+
+    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    out = new_run_dir(spark, "csv_daily")
+    csv_tables.write_table_csv(_daily_export(spark, data_dir), stations, out, "daily", CFG)
+    return csv_tables.read_processed_daily(spark, out)
+
+
+def apply_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags weather readings with two example user rules on top of the built-in ones."""
+    from monsoon.operators.rules import Rule, apply_repairs, apply_rules
+
+    flagged = quality.flag_rows(_weather(spark, data_dir), "weather", CFG)
+    custom = [
+        Rule("USR-HOT-1", "temperature above 40 °C", lambda: F.col("temp") > 40.0),
+        Rule(
+            "USR-RAIN-1",
+            "rain above 100 mm in an hour, blanked as implausible",
+            lambda: F.col("prcp") > 100.0,
+            (("prcp", lambda: F.lit(None).cast("double")),),
+        ),
+    ]
+    out = apply_repairs(apply_rules(flagged, custom), custom)
+    return out.select("src_seq", "station_id", "time", *WEATHER_MEASURES, "qa_flags")
