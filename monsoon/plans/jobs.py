@@ -528,3 +528,63 @@ def apply_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = apply_repairs(apply_rules(flagged, custom), custom)
     return out.select("src_seq", "station_id", "time", *WEATHER_MEASURES, "qa_flags")
+
+
+# Streams and incremental upkeep -----------------------------------------------------
+
+
+def _weather_feed(spark: SparkSession, data_dir: str):
+    from monsoon.streaming import weather
+
+    stream = weather.landed_stream(spark, data_dir, "weather_obs")
+    return weather.run_weather_feed(spark, stream, new_run_dir(spark, "weather_feed"), CFG)
+
+
+def stream_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feed(spark, data_dir).flagged.read()
+
+
+def stream_dedup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feed(spark, data_dir).first_arrivals.read()
+
+
+def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feed(spark, data_dir).rule_counts()
+
+
+def _daily_feed(spark: SparkSession, data_dir: str):
+    from monsoon.streaming import daily, weather
+
+    stream = weather.landed_stream(spark, data_dir, "weather_obs")
+    return daily.run_daily_feed(spark, stream, new_run_dir(spark, "daily_feed"), CFG)
+
+
+def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily_feed(spark, data_dir).daily.read()
+
+
+def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily_feed(spark, data_dir).late.read()
+
+
+def stream_unpack_air_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.schemas import AIR_RESPONSES
+    from monsoon.streaming import responses, weather
+
+    stream = weather.landed_stream(spark, data_dir, "air_responses", AIR_RESPONSES)
+    return responses.run_response_feed(spark, stream, new_run_dir(spark, "response_feed"), CFG).hourly.read()
+
+
+def incremental_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.plans import incremental
+
+    raw = landed.read_landed(spark, data_dir, "weather_obs")
+    table = incremental.run_incremental(spark, raw, new_run_dir(spark, "daily_upsert"), groups=8, cfg=CFG)
+    return table.current()
+
+
+def run_all_entry_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processing, report merging, chart tables and holiday analysis in order, through written tables."""
+    from monsoon.plans import run_all
+
+    return run_all.run_all(spark, data_dir, new_run_dir(spark, "run_all"), CFG)
