@@ -79,6 +79,18 @@ CASES = {
     "hourly_calendar_labels": (jobs.hourly_calendar_labels, sql.HOURLY_CALENDAR_LABELS_SQL, ["src_seq"]),
     "select_observations": (jobs.select_observations, sql.SELECT_OBSERVATIONS_SQL, ["src_seq"]),
     "unpack_air_responses": (jobs.unpack_air_responses, sql.UNPACK_AIR_RESPONSES_SQL, ["response_id", "step"]),
+    # Streams and incremental upkeep end in the same tables as their batch jobs.
+    "stream_weather_flags": (jobs.stream_weather_flags, sql.STREAM_WEATHER_FLAGS_SQL, ["src_seq"]),
+    "stream_dedup_hours": (jobs.stream_dedup_hours, sql.STREAM_DEDUP_HOURS_SQL, ["station_id", "time"]),
+    "stream_rule_counts": (jobs.stream_rule_counts, sql.STREAM_RULE_COUNTS_SQL, ["station_id", "id"]),
+    "stream_daily_weather": (jobs.stream_daily_weather, sql.STREAM_DAILY_WEATHER_SQL, ["station_id", "time"]),
+    "stream_late_quarantine": (jobs.stream_late_quarantine, sql.STREAM_LATE_QUARANTINE_SQL, ["src_seq"]),
+    "stream_unpack_air_responses": (
+        jobs.stream_unpack_air_responses,
+        sql.UNPACK_AIR_RESPONSES_SQL,
+        ["response_id", "step"],
+    ),
+    "incremental_daily_upsert": (jobs.incremental_daily_upsert, sql.DAILY_WEATHER_SQL, ["station_id", "time"]),
 }
 
 
