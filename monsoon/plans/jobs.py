@@ -31,6 +31,10 @@ def _air(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.parsed_air(spark, data_dir, CFG)
 
 
+def _saved_stages(spark: SparkSession, data_dir: str) -> processing.Stages:
+    return processing.materialized_stages(spark, data_dir, new_run_dir(spark, "stages"), CFG)
+
+
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = f"{new_run_dir(spark, label)}/table"
     df.write.parquet(path)
@@ -127,9 +131,15 @@ def qa_night_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "air", "AQ-LOGIC-2", ["uv_index"])
 
 
+def _saved_counts(spark: SparkSession, s: processing.Stages) -> tuple[DataFrame, DataFrame]:
+    """Per-station counters of both sources, written once: every rule set and impact row reads them."""
+    w, a = processing.counts(s, CFG)
+    return _written(spark, w, "weather_counts"), _written(spark, a, "air_counts")
+
+
 def qa_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = processing.stages(spark, data_dir, CFG)
-    return processing.rule_summary(s, CFG).drop("ord")
+    w, a = _saved_counts(spark, _saved_stages(spark, data_dir))
+    return quality.rule_summary(w, a, CFG).drop("ord")
 
 
 def qa_flag_rates_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +225,7 @@ def resample_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from monsoon.operators import audit
 
-    s = processing.stages(spark, data_dir, CFG)
+    s = _saved_stages(spark, data_dir)
     return audit.null_cell_profile(
         {
             "weather_flagged": s.weather_parsed,
@@ -231,22 +241,29 @@ def null_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _cleaning_impact(w: DataFrame, a: DataFrame) -> DataFrame:
+    from monsoon.operators import audit
+
+    return audit.cleaning_impact(w, "weather").unionByName(audit.cleaning_impact(a, "air"))
+
+
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processing.cleaning_impact(processing.stages(spark, data_dir, CFG))
+    return _cleaning_impact(*_saved_counts(spark, _saved_stages(spark, data_dir)))
 
 
 def fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill counters per station; also writes each station's impact report as JSON."""
-    s = processing.stages(spark, data_dir, CFG)
-    return processing.fill_impact(s)
+    """Fill counters per station, from the written stage tables."""
+    return processing.fill_impact(_saved_stages(spark, data_dir))
 
 
 def run_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report of the current run, written as one sorted table."""
     from monsoon.operators import audit
 
-    s = processing.stages(spark, data_dir, CFG)
-    report = audit.qa_report(processing.rule_summary(s, CFG).drop("ord"), processing.cleaning_impact(s), processing.fill_impact(s))
+    s = _saved_stages(spark, data_dir)
+    w, a = _saved_counts(spark, s)
+    filling = _written(spark, processing.fill_impact(s), "fill_impact")
+    report = audit.qa_report(quality.rule_summary(w, a, CFG).drop("ord"), _cleaning_impact(w, a), filling)
     return _written(spark, report.orderBy("station_id", "source", "id"), "qa_report")
 
 
@@ -294,7 +311,7 @@ def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each station's rule summaries and impact report as JSON files; returns what was written."""
     from monsoon.plans import reporting
 
-    s = processing.stages(spark, data_dir, CFG)
+    s = _saved_stages(spark, data_dir)
     out = new_run_dir(spark, "report_json")
     reporting.write_report_json(processing.report_files(s, CFG), out)
     return reporting.read_report_json(spark, out)

@@ -60,6 +60,32 @@ def stages(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     return stages_from(landed.parsed_weather(spark, data_dir, cfg), landed.parsed_air(spark, data_dir, cfg), cfg)
 
 
+def materialized_stages(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> Stages:
+    """Stages whose clean hourly and daily tables are written under ``out_dir`` and read back.
+
+    Audits and reports take many counters from one run. Built on lazy stages,
+    each counter would re-read and re-clean the hourly sources; here each hourly
+    source is scanned twice (counters on arrival, then cleaning) and every later
+    stage reads the written table before it, which also cuts the lineage a lost
+    executor would have to replay.
+    """
+    wp = landed.parsed_weather(spark, data_dir, cfg)
+    ap = landed.parsed_air(spark, data_dir, cfg)
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    wc = saved(cleaning.weather_clean(wp, cfg), "weather_clean")
+    ac = saved(cleaning.air_clean(ap, cfg), "air_clean")
+    dw = saved(resample.daily_weather(wc), "daily_weather")
+    da = saved(resample.daily_air(ac), "daily_air")
+    fw = saved(fill.fill_daily_weather(dw), "filled_weather")
+    fa = saved(fill.fill_daily_air(da), "filled_air")
+    return Stages(wp, ap, wc, ac, dw, da, fw, fa, saved(join.join_daily(fw, fa), "joined"))
+
+
 def export_daily(joined: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """The exported daily table: measures rounded half to even, flags as ``"A; B"``."""
     return round_measures(joined, cfg.round_scale).withColumn("qa_flags", format_flags(F.col("qa_flags")))
