@@ -31,8 +31,8 @@ def _air(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.parsed_air(spark, data_dir, CFG)
 
 
-def _saved_stages(spark: SparkSession, data_dir: str) -> processing.Stages:
-    return processing.materialized_stages(spark, data_dir, new_run_dir(spark, "stages"), CFG)
+def _saved_stages(spark: SparkSession, data_dir: str, daily: bool = True) -> processing.Stages:
+    return processing.materialized_stages(spark, data_dir, new_run_dir(spark, "stages"), CFG, daily)
 
 
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -138,7 +138,7 @@ def _saved_counts(spark: SparkSession, s: processing.Stages) -> tuple[DataFrame,
 
 
 def qa_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    w, a = _saved_counts(spark, _saved_stages(spark, data_dir))
+    w, a = _saved_counts(spark, _saved_stages(spark, data_dir, daily=False))
     return quality.rule_summary(w, a, CFG).drop("ord")
 
 
@@ -248,7 +248,7 @@ def _cleaning_impact(w: DataFrame, a: DataFrame) -> DataFrame:
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaning_impact(*_saved_counts(spark, _saved_stages(spark, data_dir)))
+    return _cleaning_impact(*_saved_counts(spark, _saved_stages(spark, data_dir, daily=False)))
 
 
 def fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,14 +60,18 @@ def stages(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     return stages_from(landed.parsed_weather(spark, data_dir, cfg), landed.parsed_air(spark, data_dir, cfg), cfg)
 
 
-def materialized_stages(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> Stages:
+def materialized_stages(
+    spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT_CONFIG, daily: bool = True
+) -> Stages:
     """Stages whose clean hourly and daily tables are written under ``out_dir`` and read back.
 
     Audits and reports take many counters from one run. Built on lazy stages,
     each counter would re-read and re-clean the hourly sources; here each hourly
     source is scanned twice (counters on arrival, then cleaning) and every later
     stage reads the written table before it, which also cuts the lineage a lost
-    executor would have to replay.
+    executor would have to replay. With ``daily=False`` only the clean hourly
+    tables are written and the daily stages stay lazy over them, for jobs that
+    count hourly rows alone.
     """
     wp = landed.parsed_weather(spark, data_dir, cfg)
     ap = landed.parsed_air(spark, data_dir, cfg)
@@ -79,6 +83,8 @@ def materialized_stages(spark: SparkSession, data_dir: str, out_dir: str, cfg: C
 
     wc = saved(cleaning.weather_clean(wp, cfg), "weather_clean")
     ac = saved(cleaning.air_clean(ap, cfg), "air_clean")
+    if not daily:
+        return stages_from(wp, ap, cfg, wc, ac)
     dw = saved(resample.daily_weather(wc), "daily_weather")
     da = saved(resample.daily_air(ac), "daily_air")
     fw = saved(fill.fill_daily_weather(dw), "filled_weather")
