@@ -74,3 +74,18 @@ def test_run_all_entry_points_writes_each_stage(spark, small_dir):
     assert out.loc["charts/wind_rose", "rows"] == jobs.wind_rose(spark, small_dir).count()
     # The merged report holds the landed archive and this run's fresh reports.
     assert out.loc["report_merge/report", "rows"] > jobs.consolidated_qa_report(spark, small_dir).count()
+
+
+def test_month_weekday_heatmap_matches_pandas(spark, odd_dir):
+    from monsoon.operators.charts import WEEKDAY_LABELS
+
+    got = jobs.month_weekday_heatmap(spark, odd_dir).toPandas().set_index(["station_id", "month"])
+    daily = jobs._daily_export(spark, odd_dir).select("station_id", "time", "pm2_5_mean").toPandas()
+    daily["time"] = pd.to_datetime(daily.time)
+    daily["month"] = daily.time.dt.month
+    daily["wd"] = daily.time.dt.weekday
+    want = daily.groupby(["station_id", "month", "wd"]).pm2_5_mean.mean()
+    assert len(got) == daily.groupby(["station_id", "month"]).ngroups
+    for (st, month, wd), v in want.items():
+        cell = got.loc[(st, month), WEEKDAY_LABELS[wd]]
+        assert (pd.isna(v) and pd.isna(cell)) or math.isclose(cell, v, rel_tol=1e-9)
