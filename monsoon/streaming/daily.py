@@ -73,6 +73,23 @@ def close_micros(day, cfg: Config = DEFAULT_CONFIG):
     return local_epoch_micros(day.cast("timestamp_ntz"), cfg.local_offset_seconds) + F.lit(hours * 3_600_000_000)
 
 
+MARKS = StructType([StructField("max_ingested_micros", LongType())])
+
+
+def first_open_day(watermark_micros: int, cfg: Config = DEFAULT_CONFIG):
+    """A local date on or before the first day still open at ``watermark_micros``.
+
+    Days before it closed at an earlier watermark and were emitted then, so a
+    batch need not read their readings again. The bound is conservative by a
+    day; the anti-join with emitted days keeps the result exact.
+    """
+    import datetime as dt
+
+    local = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=watermark_micros, seconds=cfg.local_offset_seconds)
+    days_to_close = -(-(cfg.close_after_hours + 24) // 24)
+    return local.date() - dt.timedelta(days=days_to_close + 1)
+
+
 class DailyFeed:
     """Tables of the live daily roll-up."""
 
@@ -83,19 +100,41 @@ class DailyFeed:
         self.late = BatchTable(spark, f"{self.out_dir}/late", LATE)
         self.daily = BatchTable(spark, f"{self.out_dir}/daily", DAILY)
         self.quarantine = BatchTable(spark, f"{self.out_dir}/quarantine", QUARANTINE)
+        # One row per batch: the latest landing instant seen so far.
+        self.marks = BatchTable(spark, f"{self.out_dir}/watermarks", MARKS)
+
+    def watermark(self, before: int) -> int | None:
+        """The latest landing instant of batches below ``before``, from the one-row-per-batch marks."""
+        row = self.marks.read(before=before).agg(F.max("max_ingested_micros").alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
 
 
 def _days(on_time: DataFrame) -> DataFrame:
     return on_time.select("station_id", F.to_date("time").alias("time"))
 
 
-def emit_closed(feed: DailyFeed, batch_id: int, watermark_micros: int | None, cfg: Config = DEFAULT_CONFIG) -> None:
-    """Emit every station day closed by ``watermark_micros`` (None closes all) and not emitted yet."""
+def emit_closed(
+    feed: DailyFeed,
+    batch_id: int,
+    watermark_micros: int | None,
+    cfg: Config = DEFAULT_CONFIG,
+    since_micros: int | None = None,
+) -> None:
+    """Emit every station day closed by ``watermark_micros`` (None closes all) and not emitted yet.
+
+    With ``since_micros``, the previous watermark, only readings and emitted days
+    from ``first_open_day(since_micros)`` on are read: the filter on ``time``
+    reaches the parquet scans, so earlier files are skipped by their statistics.
+    """
     rows = feed.on_time.read(before=batch_id + 1)
+    done = feed.daily.read(before=batch_id).select("station_id", "time")
+    if since_micros is not None:
+        start = first_open_day(since_micros, cfg)
+        rows = rows.where(F.col("time") >= F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz"))
+        done = done.where(F.col("time") >= F.lit(start.isoformat()).cast("date"))
     days = _days(rows).distinct()
     if watermark_micros is not None:
         days = days.where(close_micros(F.col("time"), cfg) < F.lit(watermark_micros))
-    done = feed.daily.read(before=batch_id).select("station_id", "time")
     closing = days.join(done, ["station_id", "time"], "left_anti")
     chosen = rows.join(closing, [rows.station_id == closing.station_id, F.to_date(rows.time) == closing.time], "left_semi")
     clean = weather_clean(chosen, cfg)
@@ -124,10 +163,11 @@ def process_batch(feed: DailyFeed, batch: DataFrame, batch_id: int, cfg: Config
         row = batch.agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()
     finally:
         parsed.unpersist()
-    seen = feed.on_time.read(before=batch_id + 1).agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()
-    candidates = [v for v in (row["m"] if row else None, seen["m"] if seen else None) if v is not None]
+    previous = feed.watermark(before=batch_id)
+    candidates = [v for v in (row["m"] if row else None, previous) if v is not None]
     if candidates:
-        emit_closed(feed, batch_id, max(candidates), cfg)
+        feed.marks.append(feed.spark.createDataFrame([(max(candidates),)], MARKS), batch_id)
+        emit_closed(feed, batch_id, max(candidates), cfg, since_micros=previous)
 
 
 def flush(feed: DailyFeed, cfg: Config = DEFAULT_CONFIG) -> None:
@@ -136,7 +176,8 @@ def flush(feed: DailyFeed, cfg: Config = DEFAULT_CONFIG) -> None:
         [b for b in (feed.on_time.last_committed(), feed.daily.last_committed()) if b is not None],
         default=-1,
     )
-    emit_closed(feed, last + 1, None, cfg)
+    since = feed.watermark(before=last + 1)
+    emit_closed(feed, last + 1, None, cfg, since_micros=since)
 
 
 def run_daily_feed(

@@ -73,6 +73,9 @@ class BatchTable:
         if before is not None:
             committed = committed.where(F.col("batch_id") < before)
         rows = self.spark.read.option("basePath", data).parquet(data)
+        if before is not None:
+            # batch_id is a partition column: later batches' folders are not listed or read.
+            rows = rows.where(F.col("batch_id") < before)
         # The commit list has one row per batch, so it is broadcast to the scan.
         rows = rows.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
         cols = [f.name for f in self.schema.fields] + (["batch_id"] if with_batch else [])

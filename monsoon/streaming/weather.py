@@ -73,6 +73,20 @@ def landed_stream(spark: SparkSession, data_dir: str, table: str, schema: Struct
     )
 
 
+def within_batch_span(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """State rows whose hour lies within the batch's span of hours.
+
+    Only these can match a batch hour, and the bounds reach the parquet scan as
+    filters, so files of hours long past are skipped by their statistics
+    instead of the whole history being read for every micro-batch.
+    """
+    bounds = batch.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return state.limit(0)
+    lo, hi = (F.lit(bounds[k].isoformat(sep=" ")).cast("timestamp_ntz") for k in ("lo", "hi"))
+    return state.where(F.col("time").between(lo, hi))
+
+
 class WeatherFeed:
     """Tables of the live weather feed job."""
 
@@ -97,7 +111,7 @@ def process_batch(feed: WeatherFeed, batch: DataFrame, batch_id: int, cfg: Confi
     try:
         feed.quarantine.append(bad_time_rows(parsed, "weather"), batch_id)
         good = parsed.where(F.col("time").isNotNull())
-        prior = feed.seen.read(before=batch_id)
+        prior = within_batch_span(feed.seen.read(before=batch_id), good)
         batch_first = good.groupBy(*KEYS).agg(F.min("src_seq").alias("_batch_first"))
         hours = batch_first.join(prior, KEYS, "left").select(
             *KEYS,
