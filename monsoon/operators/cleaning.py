@@ -1,21 +1,27 @@
 """Cleaning: keep the first arrival of each station hour, then repair flagged values.
 
-Deduplication is an aggregate keyed by station hour that keeps the row with the
-smallest ``src_seq`` (``min_by``). Partial aggregation collapses copies on the map
-side, so a hot station hour shuffles at most one row per map task.
+Deduplication is an aggregate keyed by station hour that keeps the values of
+the row with the smallest ``src_seq`` (``min_by``). Row-local rules are judged
+on every arrival before the aggregate and packed into a bit mask, so every
+kept value is fixed-width: the aggregate is hash-based with map-side partial
+aggregation, needs no sort of the hourly rows, and a hot station hour shuffles
+at most one row per map task. The repeated-hour rule cannot fire on a first
+arrival, so the kept row's flags are exactly its row-local hits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG, Config
+from monsoon.functions.flags import labels_where
 from monsoon.operators.rules import (
+    DUPLICATE,
     air_specific_rules,
     apply_repairs,
-    apply_rules,
     general_rules,
+    rule_hit,
     source_rules,
     weather_specific_rules,
 )
@@ -25,19 +31,31 @@ KEYS = ("station_id", "time")
 
 
 def first_arrival_rows(parsed: DataFrame, carry: list[str]) -> DataFrame:
-    """One row per station hour: the earliest arrival's ``carry`` columns and the copy count."""
-    row = F.struct(*[F.col(c) for c in ["src_seq", *carry]])
-    return (
-        parsed.groupBy(*KEYS)
-        .agg(F.min_by(row, F.col("src_seq")).alias("_first"), F.count("*").alias("copies"))
-        .select(*KEYS, "_first.*", "copies")
-        .withColumn("first_src_seq", F.col("src_seq"))
-    )
+    """One row per station hour: the earliest arrival's ``carry`` columns and the copy count.
+
+    Each carried column is its own ``min_by``; ``src_seq`` is unique, so all of
+    them come from the same row. Fixed-width columns keep the aggregate hash-based.
+    """
+    return parsed.groupBy(*KEYS).agg(
+        F.min("src_seq").alias("src_seq"),
+        *[F.min_by(c, "src_seq").alias(c) for c in carry],
+        F.count("*").alias("copies"),
+    ).withColumn("first_src_seq", F.col("src_seq"))
+
+
+def _hit_mask(rules) -> Column:
+    mask = F.lit(0).cast("long")
+    for i, r in enumerate(rules):
+        mask = mask + F.when(rule_hit(r), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    return mask
 
 
 def _clean(parsed: DataFrame, source: str, measures, cfg: Config) -> DataFrame:
-    kept = first_arrival_rows(parsed, ["time_text", *measures, "_missing", "_non_numeric"])
-    flagged = apply_rules(kept, source_rules(source, cfg))
+    local = [r for r in source_rules(source, cfg) if r.predicate is not None and r.id != DUPLICATE]
+    judged = parsed.select("src_seq", *KEYS, *measures, _hit_mask(local).alias("_hits"))
+    kept = first_arrival_rows(judged, [*measures, "_hits"])
+    flags = labels_where([((F.col("_hits").bitwiseAND(F.lit(1 << i))) != 0, r.id) for i, r in enumerate(local)])
+    flagged = kept.withColumn("qa_flags", flags)
     specific = weather_specific_rules(cfg) if source == "weather" else air_specific_rules(cfg)
     repaired = apply_repairs(flagged, specific + general_rules(cfg))
     return repaired.select("src_seq", *KEYS, *measures, "qa_flags", "copies")
