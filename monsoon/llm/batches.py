@@ -50,13 +50,14 @@ def add_columns(rows: DataFrame, column: str, make: Callable[[], Callable[[list]
     new = StructType.fromDDL(schema)
     rest = rows.drop(*new.names)
     struct = StructType([*rest.schema, *new])
+    place = rest.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         out = to_arrow_schema(struct)
         for batch in batches:
             for part in slices(batch):
-                made = apply(part.column(rest.columns.index(column)).to_pylist())
+                made = apply(part.column(place).to_pylist())
                 values = [pa.array(made[f.name], out.field(f.name).type) for f in new]
                 yield pa.RecordBatch.from_arrays([*part.columns, *values], names=struct.names)
 
