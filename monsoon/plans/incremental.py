@@ -9,9 +9,9 @@ is the latest delta of every station day. Committed batches are recorded in
 the delta ledger, so a restart resumes at the first uncommitted batch and
 replaying a committed one changes nothing.
 
-Several pending batches may be applied in one commit: because every touched day
-is recomputed from all rows landed so far, the table after the group equals the
-table after applying its batches one by one.
+All pending batches are computed in one job: each touched day is recomputed for
+each landing date that touches it, from the rows landed until then, and written
+under that date. Every date is a batch of its own, with its own record.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from monsoon.config import DEFAULT_CONFIG, Config
 from monsoon.functions.flags import empty_flags
@@ -44,15 +43,16 @@ def landing_date(ts_col: str = "ingested_at"):
     return F.date_add(epoch, F.floor(F.unix_micros(F.col(ts_col)) / 86_400_000_000).cast("int"))
 
 
+# A landing date and a station make one series number, so that cleaning and roll-ups keep the dates apart.
+BATCH_RANGE = 100_000
+
+
 class DailyTable:
     """The merge-on-read daily weather table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.deltas = BatchTable(spark, f"{path.rstrip('/')}/deltas", DAILY)
-        self.applied = BatchTable(
-            spark, f"{path.rstrip('/')}/applied_batches", StructType([StructField("landing_batch", LongType())])
-        )
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table as of the committed deltas (below ``before``): latest version of each station day."""
@@ -61,33 +61,46 @@ class DailyTable:
         return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
 
     def applied_batches(self) -> set[int]:
-        return {r["landing_batch"] for r in self.applied.read().collect()}
-
-
-def _recompute(landed: DataFrame, touched: DataFrame, current: DataFrame, cfg: Config) -> DataFrame:
-    """Touched station days recomputed from all landed rows, plus newly spanned empty days."""
-    rows = landed.join(touched, [landed.station_id == touched.station_id, F.to_date(landed.time) == touched.time], "left_semi")
-    clean = weather_clean(rows, cfg)
-    fresh = clean.groupBy("station_id", F.to_date("time").alias("time")).agg(
+        """Landing dates already applied, as batch numbers: one for each day of landing."""
+        return {r["batch_id"] for r in self.deltas.committed_batches().collect()}
+
+
+def _recompute(parsed: DataFrame, pending: list[int], cfg: Config) -> DataFrame:
+    """Every station day that a pending batch touches, as of that batch, with its ``batch_id``."""
+    rows = parsed.withColumn("landed", F.datediff(landing_date(), F.lit("1970-01-01").cast("date")))
+    rows = rows.withColumn("_day", F.to_date("time"))
+    touched = rows.where(F.col("landed").isin(pending)).select(
+        "station_id", "_day", F.col("landed").cast("long").alias("batch_id")
+    ).distinct()
+    known = rows.join(touched, ["station_id", "_day"]).where("landed <= batch_id")
+    series = known.withColumn("station_id", F.col("station_id") * BATCH_RANGE + F.col("batch_id"))
+    days = weather_clean(series.select(*parsed.columns), cfg).groupBy("station_id", F.to_date("time").alias("time")).agg(
         *[v.alias(k) for k, v in daily_weather_aggs().items()]
     )
-    stations = touched.select("station_id").distinct()
-    known = current.join(stations, "station_id", "left_semi").select("station_id", "time")
-    keys = known.unionByName(fresh.select("station_id", "time")).distinct().withColumn("_k", F.lit(1))
-    dense = densify(keys, "day", defaults={"_k": F.lit(0)})
-    new_empty = (
-        dense.where("_k = 0")
-        .join(known, ["station_id", "time"], "left_anti")
-        .select("station_id", "time")
+    batch = F.pmod("station_id", F.lit(BATCH_RANGE))
+    return days.withColumn("batch_id", batch).withColumn(
+        "station_id", F.expr(f"(station_id - batch_id) div {BATCH_RANGE}")
     )
-    empty = new_empty.select(
+
+
+def _newly_spanned(fresh: DataFrame, current: DataFrame) -> DataFrame:
+    """Empty days that come to lie between a station's days, with the batch that first encloses them."""
+    stored = current.select("station_id", "time", F.lit(-1).cast("long").alias("first"))
+    days = fresh.select("station_id", "time", F.col("batch_id").alias("first")).unionByName(stored)
+    dense = densify(days.groupBy("station_id", "time").agg(F.min("first").alias("first")), "day")
+    order = Window.partitionBy("station_id").orderBy("time")
+    earlier = F.min("first").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.min("first").over(order.rowsBetween(0, Window.unboundedFollowing))
+    enclosed = dense.withColumn("batch_id", F.greatest(earlier, later)).where("first is null or batch_id < first")
+    names = [f.name for f in DAILY.fields if f.name not in ("station_id", "time", "precipitation_sum", "qa_flags")]
+    return enclosed.select(
         "station_id",
         "time",
-        *[F.lit(None).cast("double").alias(c) for c in DAILY.fieldNames() if c not in ("station_id", "time", "qa_flags", "precipitation_sum")],
+        *[F.lit(None).cast("double").alias(name) for name in names],
         F.lit(0.0).alias("precipitation_sum"),
         empty_flags().alias("qa_flags"),
+        "batch_id",
     )
-    return fresh.unionByName(empty.select(*fresh.columns))
 
 
 def apply_batches(
@@ -97,32 +110,22 @@ def apply_batches(
     landing_days: list[dt.date],
     cfg: Config = DEFAULT_CONFIG,
 ) -> DailyTable:
-    """Apply the given landing dates (in date order) as one commit, skipping dates already applied."""
+    """Apply the given landing dates, skipping those already applied; the others must be later than these."""
     table = DailyTable(spark, table_path)
-    pending = sorted(d for d in landing_days if batch_number(d) not in table.applied_batches())
+    applied = table.applied_batches()
+    pending = sorted({batch_number(d) for d in landing_days} - applied)
     if not pending:
         return table
-    commit_id = batch_number(pending[-1])
-    landed_day = landing_date()
     parsed = parse_weather(weather_obs, cfg).where(F.col("time").isNotNull())
-    landed = parsed.where(landed_day <= F.lit(pending[-1]))
-    batch = parsed.where(landed_day.isin(*pending))
-    touched = batch.select("station_id", F.to_date("time").alias("time")).distinct()
-    current = table.current(before=commit_id)
-    table.deltas.append(_recompute(landed, touched, current, cfg), commit_id)
-    table.applied.append(
-        spark.createDataFrame([(batch_number(d),) for d in pending], "landing_batch long"), commit_id
-    )
+    fresh = _recompute(parsed, pending, cfg)
+    empty = _newly_spanned(fresh, table.current())
+    table.deltas.append_batches(fresh.unionByName(empty), pending)
     return table
 
 
 def run_incremental(
-    spark: SparkSession, weather_obs: DataFrame, table_path: str, groups: int = 8, cfg: Config = DEFAULT_CONFIG
+    spark: SparkSession, weather_obs: DataFrame, table_path: str, cfg: Config = DEFAULT_CONFIG
 ) -> DailyTable:
-    """Apply every landing date of ``weather_obs`` in date order, in about ``groups`` commits."""
-    days = [r["d"] for r in weather_obs.select(landing_date().alias("d")).distinct().orderBy("d").collect()]
-    size = max(1, -(-len(days) // max(1, groups)))
-    table = DailyTable(spark, table_path)
-    for i in range(0, len(days), size):
-        table = apply_batches(spark, weather_obs, table_path, days[i : i + size], cfg)
-    return table
+    """Apply every landing date of ``weather_obs`` that has not been applied yet."""
+    days = [r["d"] for r in weather_obs.select(landing_date().alias("d")).distinct().collect() if r["d"] is not None]
+    return apply_batches(spark, weather_obs, table_path, days, cfg)

@@ -596,7 +596,7 @@ def incremental_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from monsoon.plans import incremental
 
     raw = landed.read_landed(spark, data_dir, "weather_obs")
-    table = incremental.run_incremental(spark, raw, new_run_dir(spark, "daily_upsert"), groups=8, cfg=CFG)
+    table = incremental.run_incremental(spark, raw, new_run_dir(spark, "daily_upsert"), CFG)
     return table.current()
 
 

@@ -1,7 +1,7 @@
 """Tables appended once per batch id, safe to replay after a failure.
 
 A batch writes its rows under ``{path}/data/batch_id={id}/attempt={uuid}`` and
-then a one-row marker under ``{path}/_commits``. Readers see only committed
+then a one-row marker under ``{path}/commits``. Readers see only committed
 attempts (the first committed attempt per batch). A replayed batch that already
 committed is skipped; a crashed, uncommitted attempt is ignored and superseded.
 Nothing is deleted, so replays never race with readers.
@@ -34,7 +34,7 @@ class BatchTable:
 
     @property
     def _commits(self) -> str:
-        return f"{self.path}/_commits"
+        return f"{self.path}/commits"
 
     def committed_batches(self) -> DataFrame:
         """(batch_id, attempt) of each committed batch, first committed attempt only."""
@@ -58,11 +58,25 @@ class BatchTable:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
             f"{self.path}/data/batch_id={batch_id}/attempt={attempt}"
         )
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.parquet(
-            f"{self._commits}/batch_id={batch_id}/attempt={attempt}"
-        )
+        self._commit([batch_id], attempt)
         return True
 
+    def append_batches(self, df: DataFrame, batch_ids: list[int]) -> None:
+        """Write the rows of several new batches, told apart by ``batch_id``, in one job and commit each.
+
+        The commits appear together, in one file; until then no reader sees any of the rows.
+        """
+        attempt = uuid.uuid4().hex
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "batch_id")
+        rows.withColumn("attempt", F.lit(attempt)).repartition("batch_id").write.mode("append").partitionBy(
+            "batch_id", "attempt"
+        ).parquet(f"{self.path}/data")
+        self._commit(batch_ids, attempt)
+
+    def _commit(self, batch_ids: list[int], attempt: str) -> None:
+        marks = self.spark.createDataFrame([(b, attempt) for b in batch_ids], "batch_id long, attempt string")
+        marks.coalesce(1).write.mode("append").parquet(self._commits)
+
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """Committed rows, optionally only those of batches below ``before``."""
         data = f"{self.path}/data"
