@@ -18,7 +18,8 @@ def run_holiday_analysis(
     models = spark.read.parquet(paths["models"])
     series = model.counterfactual_series(split, daily, models)
     series.repartition("station_id", "holiday_id").write.partitionBy("station_id", "holiday_id").parquet(paths["series"])
-    written = spark.read.parquet(paths["series"])
+    # The schema keeps the types of the partition columns, and holds for a series without rows.
+    written = spark.read.schema(series.schema).parquet(paths["series"])
     model.model_mae(written).write.parquet(paths["mae"])
     model.holiday_effect(written, models).write.parquet(paths["effect"])
     return paths

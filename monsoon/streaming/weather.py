@@ -64,12 +64,11 @@ QUARANTINE = StructType(
 
 
 def landed_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType = WEATHER_OBS) -> DataFrame:
-    """Stream the parquet files of one landed table in ``data_dir`` (file name ``{table}.parquet`` or ``{table}*``)."""
+    """Stream one landed table in ``data_dir``, ``{table}.parquet``, be it a file or a folder of them."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*")
         .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{table}.parquet*")
     )
 
 
