@@ -173,7 +173,7 @@ def test_templates_that_rewrite_history_have_no_places(spark):
     assert two["turns_sha256"] == sha("\nc\n") and two["loss_chars"] == 0
 
 
-def test_similar_texts_equal_brute_force(docs, texts):
+def assert_grouped_as_by_brute_force(docs, texts):
     sets: dict[int, set] = {}
     for doc_id, text in texts:
         words = re.findall(WORD, (text or "").lower())
@@ -190,6 +190,21 @@ def test_similar_texts_equal_brute_force(docs, texts):
         assert r["component_id"] == least.get(r["doc_id"])
 
 
+def test_similar_texts_equal_brute_force(docs, texts):
+    assert_grouped_as_by_brute_force(docs, texts)
+
+
+def test_many_variants_of_one_text_equal_brute_force(spark):
+    """Variants with up to four changed words are linked with some of the others only."""
+    random, texts = np.random.default_rng(5), []
+    for i in range(150):
+        words = [f"w{j}" for j in range(100)]
+        for j in random.choice(100, i % 5, replace=False):
+            words[j] = f"new{i}x{j}"
+        texts.append((150 - i, " ".join(words)))
+    assert_grouped_as_by_brute_force(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
 @pytest.mark.parametrize("boundary", [0, 3, 10])
 def test_linked_sets_always_share_enough_keys(boundary):
     random = np.random.default_rng(boundary)
