@@ -218,6 +218,16 @@ def test_linked_sets_always_share_enough_keys(boundary):
         assert len(keys[0] & keys[1]) >= similar_texts.least_met(len(other))
 
 
+def test_fingerprints_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 7, 90, 2000):
+        one = np.unique(rng.integers(-(1 << 62), 1 << 62, size))
+        for replaced in {0, size // 10, size}:
+            other = np.unique(np.concatenate([one[replaced:], rng.integers(-(1 << 62), 1 << 62, replaced)]))
+            bits = zip(similar_texts.fingerprint(one).tolist(), similar_texts.fingerprint(other).tolist())
+            assert sum(((a ^ b) % (1 << 64)).bit_count() for a, b in bits) <= len(np.setxor1d(one, other))
+
+
 def test_components_reach_the_smallest_node(spark):
     links = [(i, i + 1) for i in range(10, 19)] + [(30, 40), (40, 35), (7, 7)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
