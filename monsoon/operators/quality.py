@@ -117,10 +117,12 @@ def period_hours(cfg: Config = DEFAULT_CONFIG) -> int:
     return int((end - start).total_seconds() // 3600) + 1
 
 
-def _in_period(cfg: Config):
+def _on_period_hour(cfg: Config):
+    """Whether ``time`` is one of the period's hours; a reading at half past fills no hour."""
     start = F.lit(cfg.period_start).cast("timestamp_ntz")
     end = F.lit(cfg.period_end).cast("timestamp_ntz")
-    return F.col("time").between(start, end)
+    whole = F.expr("extract(MINUTE FROM time) = 0 AND extract(SECOND FROM time) = 0")
+    return F.col("time").between(start, end) & whole
 
 
 def missing_hours(hours: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -137,14 +139,14 @@ def missing_hours(hours: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
         .distinct()
         .select("station_id", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("time"))
     )
-    return grid.join(hours.where(_in_period(cfg)).select(*KEYS), list(KEYS), "left_anti")
+    return grid.join(hours.where(_on_period_hour(cfg)).select(*KEYS), list(KEYS), "left_anti")
 
 
 def missing_hour_counts(hours: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Per station: number of gap hours, from distinct in-period hours alone (no grid)."""
     n = period_hours(cfg)
     return hours.groupBy("station_id").agg(
-        (F.lit(n) - F.count_if(_in_period(cfg))).cast("bigint").alias("gap_hours")
+        (F.lit(n) - F.count_if(_on_period_hour(cfg))).cast("bigint").alias("gap_hours")
     )
 
 
@@ -169,7 +171,7 @@ def source_counts(parsed: DataFrame, clean: DataFrame, source: str, cfg: Config
     correction = W_CALM if source == "weather" else AQ_NIGHT_UV
     after = clean.groupBy("station_id").agg(
         F.count("*").alias("kept_rows"),
-        F.count_if(_in_period(cfg)).alias("_period_hours_seen"),
+        F.count_if(_on_period_hour(cfg)).alias("_period_hours_seen"),
         F.coalesce(F.sum(null_cells(list(measures))), F.lit(0)).cast("long").alias("clean_missing_cells"),
         F.count_if(F.array_contains("qa_flags", correction)).alias("rows_corrected"),
     )

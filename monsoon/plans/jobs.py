@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG
 from monsoon.functions.flags import labels_where
-from monsoon.operators import cleaning, quality, resample
-from monsoon.plans import processing
+from monsoon.operators import cleaning, fill, quality, resample
+from monsoon.plans import processing, reporting
 from monsoon.schemas import AIR_MEASURES, WEATHER_MEASURES
 from monsoon.session import new_run_dir
 from monsoon.sources import landed
@@ -138,8 +138,11 @@ def _saved_counts(spark: SparkSession, s: processing.Stages) -> tuple[DataFrame,
 
 
 def qa_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and shares of every rule, also written as one JSON report per station and rule set."""
     w, a = _saved_counts(spark, _saved_stages(spark, data_dir, daily=False))
-    return quality.rule_summary(w, a, CFG).drop("ord")
+    summary = quality.rule_summary(w, a, CFG)
+    reporting.write_report_json(processing.summary_files(summary), new_run_dir(spark, "rule_summary_json"))
+    return summary.drop("ord")
 
 
 def qa_flag_rates_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,19 +170,19 @@ def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processing.stages(spark, data_dir, CFG).daily_weather
+    return resample.daily_weather(cleaning.weather_clean(_weather(spark, data_dir), CFG))
 
 
 def daily_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processing.stages(spark, data_dir, CFG).daily_air
+    return resample.daily_air(cleaning.air_clean(_air(spark, data_dir), CFG))
 
 
 def fill_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processing.stages(spark, data_dir, CFG).filled_weather
+    return fill.fill_daily_weather(daily_weather(spark, data_dir))
 
 
 def fill_daily_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processing.stages(spark, data_dir, CFG).filled_air
+    return fill.fill_daily_air(daily_air(spark, data_dir))
 
 
 def join_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +255,12 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill counters per station, from the written stage tables."""
-    return processing.fill_impact(_saved_stages(spark, data_dir))
+    """Fill counters per station, also written within one JSON impact report per station."""
+    s = _saved_stages(spark, data_dir)
+    filled = _written(spark, processing.fill_impact(s), "fill_impact")
+    reports = processing.impact_files(_cleaning_impact(*_saved_counts(spark, s)), filled)
+    reporting.write_report_json(reports, new_run_dir(spark, "impact_json"))
+    return filled
 
 
 def run_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +278,7 @@ def run_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.read_landed(spark, data_dir, "report_files", spread=False)
+    return landed.read_landed(spark, data_dir, "report_files")
 
 
 def classify_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +301,6 @@ def flatten_impact_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report-merging job: writes the merged table and the list of skipped files."""
-    from monsoon.plans import reporting
-
     paths = reporting.run_report_merge(spark, _report_files(spark, data_dir), new_run_dir(spark, "report_merge"))
     return spark.read.parquet(paths["report"]).orderBy("id", "file_name")
 
@@ -309,8 +314,6 @@ def qa_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each station's rule summaries and impact report as JSON files; returns what was written."""
-    from monsoon.plans import reporting
-
     s = _saved_stages(spark, data_dir)
     out = new_run_dir(spark, "report_json")
     reporting.write_report_json(processing.report_files(s, CFG), out)
@@ -371,8 +374,8 @@ def _split(spark: SparkSession, data_dir: str):
     from monsoon.operators import model
 
     daily = _written(spark, _daily_export(spark, data_dir), "daily")
-    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
-    holidays = landed.read_landed(spark, data_dir, "holidays", spread=False)
+    stations = landed.read_landed(spark, data_dir, "stations")
+    holidays = landed.read_landed(spark, data_dir, "holidays")
     return model.holiday_split(daily, stations, holidays), daily
 
 
@@ -416,8 +419,8 @@ def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = analysis.run_holiday_analysis(
         spark,
         daily,
-        landed.read_landed(spark, data_dir, "stations", spread=False),
-        landed.read_landed(spark, data_dir, "holidays", spread=False),
+        landed.read_landed(spark, data_dir, "stations"),
+        landed.read_landed(spark, data_dir, "holidays"),
         new_run_dir(spark, "holiday_analysis"),
     )
     return spark.read.parquet(paths["effect"])
@@ -459,7 +462,7 @@ def hourly_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     from monsoon.operators import profiles
 
-    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    stations = landed.read_landed(spark, data_dir, "stations")
     return profiles.select_observations(_weather(spark, data_dir), stations)
 
 
@@ -501,7 +504,7 @@ def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports daily, weekly and monthly tables as CSV; returns the list of written folders and rows."""
     from monsoon.sources import csv_tables
 
-    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    stations = landed.read_landed(spark, data_dir, "stations")
     joined = _written(spark, processing.stages(spark, data_dir, CFG).joined, "daily")
     out = new_run_dir(spark, "csv_export")
     tables = {
@@ -523,7 +526,7 @@ def read_processed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the daily table as CSV and reads it back as a typed daily table."""
     from monsoon.sources import csv_tables
 
-    stations = landed.read_landed(spark, data_dir, "stations", spread=False)
+    stations = landed.read_landed(spark, data_dir, "stations")
     out = new_run_dir(spark, "csv_daily")
     csv_tables.write_table_csv(_daily_export(spark, data_dir), stations, out, "daily", CFG)
     return csv_tables.read_processed_daily(spark, out)

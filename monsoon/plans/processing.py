@@ -121,6 +121,20 @@ def fill_impact(s: Stages) -> DataFrame:
     )
 
 
+def summary_files(summary: DataFrame, folder: str = "qa_reports") -> DataFrame:
+    """``file_name, content``: ``{folder}/{station_id}/qa_summary_{rule_set}.json`` of each station and rule set."""
+    return audit.rule_summary_json(summary).select(
+        F.format_string(f"{folder}/%d/qa_summary_%s.json", "station_id", "rule_set").alias("file_name"), "content"
+    )
+
+
+def impact_files(cleaned: DataFrame, filled: DataFrame, folder: str = "qa_reports") -> DataFrame:
+    """``file_name, content``: ``{folder}/{station_id}/qa_impact_report.json`` of each station."""
+    return audit.impact_report_json(cleaned, filled).select(
+        F.format_string(f"{folder}/%d/qa_impact_report.json", "station_id").alias("file_name"), "content"
+    )
+
+
 def report_files(s: Stages, cfg: Config = DEFAULT_CONFIG, folder: str = "qa_reports") -> DataFrame:
     """The job's JSON reports as rows shaped like landed report files.
 
@@ -132,30 +146,24 @@ def report_files(s: Stages, cfg: Config = DEFAULT_CONFIG, folder: str = "qa_repo
     w_counts, a_counts = (c.persist(StorageLevel.MEMORY_AND_DISK) for c in counts(s, cfg))
     summary = quality.rule_summary(w_counts, a_counts, cfg)
     cleaned = audit.cleaning_impact(w_counts, "weather").unionByName(audit.cleaning_impact(a_counts, "air"))
-    summaries = audit.rule_summary_json(summary).select(
-        F.format_string(f"{folder}/%d/qa_summary_%s.json", "station_id", "rule_set").alias("file_name"), "content"
-    )
-    impact = audit.impact_report_json(cleaned, fill_impact(s)).select(
-        F.format_string(f"{folder}/%d/qa_impact_report.json", "station_id").alias("file_name"), "content"
-    )
-    return summaries.unionByName(impact).withColumn("landed_at", F.current_timestamp())
+    reports = summary_files(summary, folder).unionByName(impact_files(cleaned, fill_impact(s), folder))
+    return reports.withColumn("landed_at", F.current_timestamp())
 
 
 def run_processing(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> dict[str, str]:
     """Run the processing job and write its tables under ``out_dir``; returns the table paths.
 
-    The hourly sources are parsed once and kept (memory, then disk) while the
-    quarantine, the clean hourly tables and the station counters are taken
-    from them. Clean hourly and unrounded daily tables are written and read
+    The quarantine, the clean hourly tables and the station counters each scan the
+    hourly sources for the columns they need; nothing hourly is cached. Clean hourly and unrounded daily tables are written and read
     back, which cuts the lineage before the daily and report stages.
     """
     from pyspark import StorageLevel
 
     names = ("quarantine", "weather_clean", "air_clean", "report_files", "daily_unrounded", "daily", "weekly", "monthly")
     paths = {name: f"{out_dir}/{name}" for name in names}
-    wp = landed.parse_weather(landed.read_landed(spark, data_dir, "weather_obs"), cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    ap = landed.parse_air(landed.read_landed(spark, data_dir, "air_obs"), cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = [wp, ap]
+    wp = landed.parse_weather(landed.read_landed(spark, data_dir, "weather_obs"), cfg)
+    ap = landed.parse_air(landed.read_landed(spark, data_dir, "air_obs"), cfg)
+    kept = []
     try:
         landed.bad_time_rows(wp, "weather").unionByName(landed.bad_time_rows(ap, "air")).write.parquet(paths["quarantine"])
         good_w = wp.where(F.col("time").isNotNull())

@@ -23,20 +23,9 @@ from monsoon.functions.parsing import (
 from monsoon.schemas import AIR_MEASURES, LANDED, WEATHER_MEASURES
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one landed parquet table with its explicit schema (no inference).
-
-    With ``spread``, a table that arrives in fewer splits than the session's
-    default parallelism (a single small file, say) is spread round-robin before
-    the row-local parsing, so parsing is not left to one task. Inputs already
-    split across the cluster are read as they are, without a shuffle.
-    """
-    df = spark.read.schema(LANDED[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed parquet table, as it is split in storage, with its explicit schema (no inference)."""
+    return spark.read.schema(LANDED[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def parse_weather(raw: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:

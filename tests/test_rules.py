@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from monsoon.config import DEFAULT_CONFIG
+from monsoon.config import DEFAULT_CONFIG, Config
 from monsoon.operators import quality
 from monsoon.operators.rules import Rule, apply_repairs, apply_rules
 from monsoon.plans import jobs
@@ -85,3 +85,11 @@ def test_custom_rules_job_keeps_every_row(spark, odd_dir):
     hot = out.where(F.array_contains("qa_flags", "USR-HOT-1")).count()
     assert hot == base.where(F.col("temp") > 40.0).count()
     assert out.where(F.array_contains("qa_flags", "USR-RAIN-1") & F.col("prcp").isNotNull()).count() == 0
+
+
+def test_a_reading_at_half_past_fills_no_hour(spark):
+    cfg = Config(period_start="2024-01-01 00:00:00", period_end="2024-01-01 03:00:00")
+    times = [(1, "2024-01-01 00:00:00"), (1, "2024-01-01 01:30:00"), (1, "2024-01-01 03:00:00")]
+    hours = spark.createDataFrame(times, "station_id long, time string").withColumn("time", F.col("time").cast("timestamp_ntz"))
+    assert [r["time"].hour for r in quality.missing_hours(hours, cfg).orderBy("time").collect()] == [1, 2]
+    assert quality.missing_hour_counts(hours, cfg).first()["gap_hours"] == 2
