@@ -80,6 +80,26 @@ def test_packing_places_every_token_once(docs, texts):
     assert max(ends.values()) <= packing.WINDOW and sum(n < packing.WINDOW for n in ends.values()) <= 1
 
 
+def test_packing_joins_related_texts_of_a_large_corpus(spark):
+    """Eight texts on each of 1,500 subjects, many more than one index holds."""
+    random = np.random.default_rng(3)
+    with open(RANKS, "rb") as file:
+        tokens = [t.decode() for t in bpe.read_ranks(file.read()) if re.fullmatch(rb" [a-z]{4,}", t)]
+    common, rare = tokens[:300], tokens[300:]
+    texts = []
+    for subject in range(1500):
+        own = random.choice(rare, 12, replace=False)
+        for i in range(8):
+            words = [*random.choice(common, 70), *random.choice(own, 30)]
+            texts.append((i * 1500 + subject, "".join(random.permutation(words))))
+    sequences: dict[int, list[int]] = {}
+    for r in packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), RANKS).collect():
+        sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 1500)
+    assert sum(map(len, sequences.values())) >= len(texts)
+    related = sum(len(s) - len(set(s)) for s in sequences.values())
+    assert related >= 0.2 * len(texts)
+
+
 def test_copies_keep_the_longest_then_the_smallest_id(docs, texts):
     groups: dict[str, list] = {}
     for doc_id, text in texts:
