@@ -1,13 +1,14 @@
 """Personal data in texts: generous candidates, judged by boosted trees on their format and context.
 
 Plain rules for each kind of data give spans that always count. They drop a number that touches another
-one, so generators propose further, overlapping candidates. The trees learn from candidates that the
-rules decide, and judge the rest. All work on texts is done by built-in functions.
+one, and know neither phone numbers without a plus nor addresses such as "jo [at] mail [dot] com", so generators
+propose further, overlapping candidates. The trees learn from candidates that the rules decide, and judge the rest. All work on texts is done by built-in functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from monsoon.llm.text_columns import whole_text
 # Share of real data among the accepted candidates that thresholds aim for.
 PRECISION = 0.95
 
-# A text without a match has none of the data; most texts end here.
-GATE = r"@|[0-9][0-9 ().-]{5,}[0-9]"
+# A text without one of these signs or a long number has none of the data; most texts end here.
+SIGNS = ("@", "[at]", "(at)")
+LONG_NUMBER = r"[0-9][0-9 ().-]{5,}[0-9]"
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
@@ -41,7 +43,8 @@ KINDS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\[at\]|\(at\)) ?[A-Za-z0-9-]++"
-        r"(?: ?(?:\.|\[dot\]|\(dot\)) ?[A-Za-z0-9-]++)++",
+        # A dot with a blank only after it ends a sentence.
+        r"(?:(?: \. | ?\.| ?(?:\[dot\]|\(dot\)) ?)[A-Za-z0-9-]++)++",
     ),
     Kind(
         "ip",
@@ -74,6 +77,17 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
+def _as_plain(kind: Column, value: Column) -> Column:
+    """A candidate as the plain rules would have it written."""
+    marks = F.regexp_replace(F.regexp_replace(value, r"\[at\]|\(at\)", "@"), r"\[dot\]|\(dot\)", ".")
+    names = [k.name for k in KINDS]
+    return (
+        F.when(kind == names.index("email"), F.replace(marks, F.lit(" "), F.lit("")))
+        .when((kind == names.index("phone")) & ~value.startswith("+"), F.concat(F.lit("+"), value))
+        .otherwise(value)
+    )
+
+
 def _matches(order: int, pattern: str) -> Column:
     """All matches in ``text`` as an array of kind, start, end and value.
 
@@ -95,7 +109,7 @@ def _matches(order: int, pattern: str) -> Column:
 
 
 # Small whole numbers, so that all their combinations fit in one table of a few thousand rows.
-FEATURES = ("kind", "valid", "digits", "separated", "plus", "before", "after", "cue")
+FEATURES = ("kind", "valid", "digits", "separated", "before", "after", "cue")
 
 
 def _neighbour(character: Column) -> Column:
@@ -106,7 +120,8 @@ def _neighbour(character: Column) -> Column:
 def _judged(span: Column) -> Column:
     """A candidate with its features and what the plain rules say about it."""
     text, value, start, end = F.col("text"), span["value"], span["start"], span["end"]
-    valid = F.coalesce(*(F.when(span["kind"] == i, _valid(k.name, value)) for i, k in enumerate(KINDS)))
+    plain = _as_plain(span["kind"], value)
+    valid = F.coalesce(*(F.when(span["kind"] == i, _valid(k.name, plain)) for i, k in enumerate(KINDS)))
     context = F.substring(text, F.greatest(start - 29, F.lit(1)), F.least(start, F.lit(30)))
     overlaps = lambda other: (other["start"] < end) & (other["end"] > start)
     same = lambda other: (other["kind"] == span["kind"]) & (other["start"] == start) & (other["end"] == end)
@@ -117,14 +132,13 @@ def _judged(span: Column) -> Column:
         "value": value,
         "valid": valid.cast("int"),
         "digits": F.least(F.length(F.regexp_replace(value, "[^0-9]", "")), F.lit(20)),
-        "separated": value.rlike("[ ()-]").cast("int"),
-        "plus": value.startswith("+").cast("int"),
+        "separated": plain.rlike("[ ()-]").cast("int"),
         "before": _neighbour(F.when(start > 0, F.substring(text, start, F.lit(1))).otherwise("")),
         "after": _neighbour(F.substring(text, end + 1, F.lit(1))),
         "cue": context.rlike(CUES).cast("int"),
         "known": F.exists("base", same),
         "covered": F.exists("base", overlaps),
-        "open": F.exists("dropped", overlaps),
+        "open": F.exists("dropped", overlaps) | (plain != value),
     }
     return F.struct(*(column.alias(name) for name, column in columns.items()))
 
@@ -134,8 +148,9 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     found = [_matches(i, k.pattern) for i, k in enumerate(KINDS)]
     tested = lambda name, keep: F.filter(f"_{name}", lambda s: _valid(name, s["value"]) == keep)
     passed = lambda keep: [tested(k.name, keep) for k in KINDS]
+    gate = reduce(Column.__or__, [F.col("text").contains(sign) for sign in SIGNS]) | F.col("text").rlike(LONG_NUMBER)
     return (
-        docs.withColumn("text", F.when(F.col("text").rlike(GATE), F.col("text")).otherwise(""))
+        docs.withColumn("text", F.when(gate, F.col("text")).otherwise(""))
         .withColumns({f"_{k.name}": spans for k, spans in zip(KINDS, found)})
         .withColumn("base", F.concat(*passed(True)))
         .withColumn("dropped", F.filter(F.concat(*passed(False)), lambda s: F.length(s["value"]) > 19))
@@ -161,7 +176,8 @@ class SpanModel:
 def learn_spans(docs: DataFrame, precision: float = PRECISION) -> SpanModel:
     """Learn from every candidate that the plain rules decide: their spans, and what touches none of them.
 
-    Candidates within a long run of numbers that a rule dropped are left open. Only counts of feature
+    Left open are candidates within a long run of numbers that a rule dropped, and those written in a way that no
+    rule knows; they are judged by what they share with known data. Only counts of feature
     combinations reach the driver.
     """
     rows = _with_candidates(docs.select(whole_text().alias("text"))).select(F.inline("candidates"))

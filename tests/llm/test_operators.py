@@ -151,6 +151,22 @@ def test_personal_data_has_all_plain_spans_and_more(docs, texts):
     assert row["text"] == "write to [EMAIL] or [PHONE], host [IP], not 300.1.1.1"
 
 
+def test_personal_data_in_forms_that_the_plain_rules_lack(spark):
+    """The addresses and numbers are made up for the test."""
+    known = [(i, f"write to jo{i}@mail.example.com or +1 (017) 555-{7000 + i}, see 10.0.0.{i}") for i in range(40)]
+    others = {
+        100: ("jo [at] mail [dot] com", "[EMAIL]"),
+        101: ("ask jo(at)mail.example.com. Then wait", "ask [EMAIL]. Then wait"),
+        102: ("call (555) 123-4567 today", "call [PHONE] today"),
+        103: ("or 555-123-4567, not 300.1.1.1", "or [PHONE], not 300.1.1.1"),
+        104: ("we met @ home. Then we left", "we met @ home. Then we left"),
+    }
+    # Many of them, so that they would outweigh the known ones if they counted against them.
+    rows = known + [(i, text) for i, (text, _) in others.items() for _ in range(20)]
+    masked = pii.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
+    assert {(r["doc_id"], r["text"]) for r in masked.collect()} == {(i, text) for i, (_, text) in others.items()}
+
+
 def test_boosted_trees_separate_cells():
     cells = [boosted_trees.Cell((a, b), 50.0 * (a & b), 50.0 * (1 - (a & b))) for a in (0, 1) for b in (0, 1)]
     cells.append(boosted_trees.Cell((2, 0), 30.0, 0.0))
