@@ -13,26 +13,20 @@ from monsoon.llm.batches import map_rows
 # Phrases that are always reported, and their labels.
 PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
 
-# Label, keyword that a text must contain, and the name as a pattern over lower-case words.
-NAMES = (
+# Full names, which count wherever they stand: label, keyword that a text must contain, and a pattern over lower-case words.
+TITLES = (
+    ("agpl-1.0", "affero", r"affero general public licen[sc]e (?:version |v)?1(?: 0)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: (?:version |v)?3(?: 0)?)?"),
+    ("lgpl-2.0", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e (?:version |v)?2(?: 0)?"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e (?:version |v)?2 1"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e (?:version |v)?3(?: 0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?2(?: 0)?"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?3(?: 0)?"),
-    ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"gpl ?v?3(?: 0)?"),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e"),
+    ("gpl-1.0", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public licen[sc]e (?:version |v)?1(?: 0)?"),
+    ("gpl-2.0", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public licen[sc]e (?:version |v)?2(?: 0)?"),
+    ("gpl-3.0", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public licen[sc]e (?:version |v)?3(?: 0)?"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:version |v)?1 [123])?"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e (?:version |v)?1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
-    ("apache-2.0", "apache", r"apache 2(?: 0)?"),
-    ("mit", "mit", r"mit(?: x11)?"),
-    ("isc", "isc", r"isc"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
-    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
-    ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("0bsd", "bsd", r"(?:zero clause bsd|0bsd)"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:version |v)?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
     ("epl-1.0", "eclipse", r"eclipse public licen[sc]e (?:version |v)?1(?: 0)?"),
@@ -41,31 +35,82 @@ NAMES = (
     ("eupl-1.2", "european union", r"european union public licen[sc]e"),
     ("artistic-2.0", "artistic", r"artistic licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e"),
-    ("unlicense", "unlicense", r"unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("psf-2.0", "python", r"python software foundation licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
     ("ofl-1.1", "open font", r"(?:sil )?open font licen[sc]e"),
     ("odbl-1.0", "open database", r"open (?:data commons )?open database licen[sc]e|open database licen[sc]e"),
+    ("cc-by-nc-nd", "attribution", r"creative commons attribution non ?commercial no ?deriv(?:ative)?(?:s| works)"),
+    ("cc-by-nc-sa", "attribution", r"creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial"),
+    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike"),
+    ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv(?:ative)?(?:s| works)"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "public licen", r"do what the fuck you want to public licen[sc]e"),
+)
+
+# Short names and SPDX identifiers, which count only where a text speaks of a license.
+SHORT_NAMES = (
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
+    ("apache-2.0", "apache", r"apache 2(?: 0)?"),
+    ("mit", "mit", r"mit(?: x11)?"),
+    ("isc", "isc", r"isc"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
+    ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
+    ("0bsd", "bsd", r"(?:zero clause bsd|0bsd)"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?"),
     ("cc-by-nc-nd", "by nc nd", r"(?:cc|creative commons) by nc nd(?: [1-4] 0)?"),
     ("cc-by-nc-sa", "by nc sa", r"(?:cc|creative commons) by nc sa(?: [1-4] 0)?"),
     ("cc-by-nc", "by nc", r"(?:cc|creative commons) by nc(?: [1-4] 0)?"),
     ("cc-by-nd", "by nd", r"(?:cc|creative commons) by nd(?: [1-4] 0)?"),
     ("cc-by-sa", "by sa", r"(?:cc|creative commons) by sa(?: [1-4] 0)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike"),
-    ("cc-by-nd", "noderiv", r"creative commons attribution no ?deriv(?:ative)?s"),
+    ("agpl-1.0", "agpl", r"(?:gnu )?agpl ?(?:version |v)?1(?: 0)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: ?(?:version |v)?3(?: 0)?)?"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?3(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?1(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl(?: ?(?:version |v)?1 [123])?"),
+    ("apache-1.1", "apache", r"apache 1 1"),
+    ("mpl-1.1", "mpl", r"mpl ?(?:version |v)?1 1"),
+    ("mpl-2.0", "mpl", r"mpl(?: ?(?:version |v)?2(?: 0)?)?"),
+    ("epl-1.0", "epl", r"epl ?(?:version |v)?1(?: 0)?"),
+    ("epl-2.0", "epl", r"epl(?: ?(?:version |v)?2(?: 0)?)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: ?(?:version |v)?1(?: 0)?)?"),
+    ("eupl-1.2", "eupl", r"eupl(?: ?(?:version |v)?1 2)?"),
+    ("bsl-1.0", "bsl", r"bsl 1 0"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: ?(?:version |v)?1 1)?"),
+    ("odbl-1.0", "odbl", r"odbl(?: ?(?:version |v)?1(?: 0)?)?"),
+    ("cc-by", "cc by", r"cc by(?: [1-4] 0)?"),
+)
+
+# SPDX identifiers that are also names of products.
+PRODUCT_IDS = (
+    ("psf-2.0", "python", r"python 2 0"),
+    ("psf-2.0", "psf", r"psf 2 0"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("openssl", "openssl", r"openssl"),
+    ("artistic-2.0", "artistic", r"artistic 2 0"),
 )
 
 # How a text may state a license: pattern around the name, priority, confidence.
-FORMS = (
-    (r"spdx license identifier {name}", 5, 1.0),
-    (r"(?:re)?licen[sc]ed (?:to you )?under (?:the |a )?(?:terms of (?:the )?)?{name}(?: licen[sc]e)?", 4, 0.95),
-    (r"(?:released|distributed|published|available|provided) under (?:the |a )?{name}(?: licen[sc]e)?", 4, 0.9),
-    (r"(?:subject to|terms of|conditions of) (?:the )?{name}(?: licen[sc]e)?", 3, 0.8),
+SPDX_FORM = (r"spdx license identifier {name}", 5, 1.0)
+STATEMENTS = (
+    (r"(?:re)?licen[sc]ed (?:to you )?under (?:the |a )?(?:terms of (?:the )?)?{name}", 4, 0.95),
+    (r"(?:released|distributed|published|available|provided) under (?:the |a )?{name}", 4, 0.9),
+    (r"(?:subject to|terms of|conditions of) (?:the )?{name}", 3, 0.8),
+)
+TITLE_FORMS = (*STATEMENTS, (r"(?:under|see) (?:the )?{name}", 2, 0.7), (r"{name}", 1, 0.6))
+SHORT_FORMS = (
+    SPDX_FORM,
+    *((form + r"(?: licen[sc]e)?", priority, confidence) for form, priority, confidence in STATEMENTS),
     (r"(?:under|see) (?:the )?{name} licen[sc]e", 2, 0.7),
     (r"{name} licen[sc]e", 1, 0.6),
 )
@@ -82,7 +127,7 @@ NOTICES = (
 )
 
 # Words without which no rule can match, searched first.
-GATE = (b"licen", b"copyright", b"rights", b"cc", b"spdx", b"under", b"terms", b"permission", b"warranty",
+GATE = (b"licen", b"creative commons", b"copyright", b"rights", b"cc", b"spdx", b"under", b"terms", b"permission", b"warranty",
         b"redistribution", b"domain", b"proprietary", b"conditions", b"subject")
 
 # Bytes outside ASCII letters and digits separate words; bytes of other characters belong to them.
@@ -103,8 +148,14 @@ class Rule:
 
 
 def compile_rules() -> list[Rule]:
-    """Every name in every form, then the notices, highest priority first."""
-    rows = [(label, key, form.format(name=f"(?:{name})"), p, c) for label, key, name in NAMES for form, p, c in FORMS]
+    """Every name in each form that can hold it, then the notices, highest priority first."""
+    tables = ((TITLES, TITLE_FORMS), (SHORT_NAMES, SHORT_FORMS), (PRODUCT_IDS, (SPDX_FORM,)))
+    rows = [
+        (label, key, form.format(name=f"(?:{name})"), p, c)
+        for names, forms in tables
+        for label, key, name in names
+        for form, p, c in forms
+    ]
     rules = [
         Rule(label, key.encode(), re.compile(rf"(?<= )(?:{pattern})(?= )".encode()), priority, confidence)
         for label, key, pattern, priority, confidence in [*rows, *NOTICES]

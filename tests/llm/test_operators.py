@@ -183,7 +183,34 @@ def test_licenses_report_phrases_and_the_longer_name(docs, texts):
     assert row["base_labels"] == "cc-by,reserved" and row["labels"] == "cc-by,cc-by-nc,reserved"
     assert rows[1]["labels"] == "" and rows[1]["first_word"] is None and rows[4]["n_words"] == 0
     found = licenses.scan_text("GNU Lesser General Public License v2.1", licenses.compile_rules())
-    assert "lgpl" not in found[3] or "gpl" in found[2]
+    assert found[2] == {"gpl"} and found[3] == {"gpl", "lgpl-2.1"}
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Apache License, Version 2.0", {"apache-2.0"}),
+        ("Apache License, Version 1.1", {"apache-1.1"}),
+        ("Mozilla Public License Version 2.0", {"mpl-2.0"}),
+        ("GNU Library General Public License, version 2", {"gpl", "lgpl-2.0"}),
+        ("GNU Affero General Public License", {"gpl", "agpl-3.0"}),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", {"cc-by-nc-sa"}),
+        ("licensed under the LGPL", {"lgpl"}),
+        ("Licensed under the GNU GPL version 2 or later", {"gpl-2.0"}),
+        ("available under Python 2.0, see the terms", set()),
+        *(
+            (f"SPDX-License-Identifier: {name}", {label or name.lower()})
+            for name, label in {
+                "MPL-2.0": "", "LGPL-2.1-only": "lgpl-2.1", "AGPL-3.0-or-later": "agpl-3.0", "EPL-2.0": "", "CDDL-1.0": "",
+                "EUPL-1.2": "", "BSL-1.0": "", "OFL-1.1": "", "ODbL-1.0": "", "Python-2.0": "psf-2.0", "PostgreSQL": "",
+                "OpenSSL": "", "Artistic-2.0": "", "Unlicense": "", "WTFPL": "", "GFDL-1.3": "gfdl", "GPL-3.0": "", "MIT": "",
+                "Apache-2.0": "", "BSD-3-Clause": "", "CC0-1.0": "", "CC-BY-4.0": "cc-by", "Zlib": "", "0BSD": "", "ISC": "",
+            }.items()
+        ),
+    ],
+)
+def test_licenses_by_full_name_and_identifier(text, labels):
+    assert licenses.scan_text(text, licenses.compile_rules())[3] == labels
 
 
 # Made up: texts with the template's control strings in them.
