@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Each letter has a random vector of ones and minus ones. Rotated by its place and multiplied with
+Each letter of any script has a random vector of ones and minus ones. Rotated by its place and multiplied with
 its neighbours it gives the vector of a letter triple; the triples of a text add up to its profile, and
 the profiles of a language to its prototype. A text gets the language with the nearest prototype.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from monsoon.llm.batches import add_columns, map_rows
 
 DIMENSIONS = 512
-SYMBOLS = 32
 GAP = 0
 UNDETERMINED = "und"
 
@@ -24,33 +23,56 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 20_000
 
 
+# A letter's number has up to 21 bits, and a vector is stored as bits in so many words; a set bit is a minus one.
+LETTER_BITS = 21
+WORDS = DIMENSIONS // 64
+
+# Distinct triples whose vectors are in memory at once.
+TRIPLES_AT_ONCE = 4096
+
+
+def letter_vectors(points: np.ndarray) -> np.ndarray:
+    """The random vectors of code points, by the SplitMix64 generator; equal in every process."""
+    x = points.astype(np.uint64)[:, None] * np.uint64(WORDS) + np.arange(1, WORDS + 1, dtype=np.uint64)
+    x *= np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 class Profiles:
-    """Makes profiles of texts; equal in every process, as the random vectors come from a fixed seed."""
+    """Makes profiles of texts."""
 
     def __init__(self):
         points = range(sys.maxunicode + 1)
-        self.letters = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
-        # A to Z have symbols of their own; other letters share the last five; all else is a gap.
-        self.symbols = np.where(self.letters, 27 + np.arange(len(points)) % 5, GAP).astype(np.int32)
-        for first in (65, 97):
-            self.symbols[first : first + 26] = np.arange(1, 27)
-        letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-        one, two = np.roll(letters, 1, axis=1), np.roll(letters, 2, axis=1)
-        self.triples = (two[:, None, None] * one[None, :, None] * letters[None, None, :]).reshape(-1, DIMENSIONS)
+        letters = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
+        # Letters are numbered from 1; all else is a gap.
+        self.numbers = np.where(letters, np.cumsum(letters), GAP)
+        vectors = letter_vectors(np.concatenate([[GAP], np.flatnonzero(letters)]))
+        self.rotated = [np.roll(vectors, place, axis=1) for place in range(3)]
 
     def of(self, text: str) -> np.ndarray | None:
         """The profile of a whole text, of length one; None without a letter."""
         points = np.frombuffer(text.lower().encode("utf-32-le"), "<u4")
-        if not self.letters[points].any():
+        symbols = np.full(len(points) + 2, GAP, np.int64)
+        symbols[1:-1] = self.numbers[points]
+        if not symbols.any():
             return None
-        symbols = np.concatenate([[GAP], self.symbols[points], [GAP]])
-        triples = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-        counts = np.bincount(triples, minlength=SYMBOLS**3)
-        counts[GAP] = 0
-        present = np.flatnonzero(counts)
-        profile = counts[present].astype(np.float32) @ self.triples[present].astype(np.float32)
+        triples = (symbols[:-2] << 2 * LETTER_BITS) | (symbols[1:-1] << LETTER_BITS) | symbols[2:]
+        present, counts = np.unique(triples[triples != GAP], return_counts=True)
+        profile = np.zeros(DIMENSIONS, np.float32)
+        for start in range(0, len(present), TRIPLES_AT_ONCE):
+            part = slice(start, start + TRIPLES_AT_ONCE)
+            times = counts[part].astype(np.float32)
+            profile += times.sum() - 2 * (times @ self.bind(present[part]))
         return profile / max(float(np.linalg.norm(profile)), 1e-9)
 
+    def bind(self, triples: np.ndarray) -> np.ndarray:
+        """The vectors of letter triples as bits: those of their letters, rotated by place and multiplied."""
+        mask = (1 << LETTER_BITS) - 1
+        last, middle, first = (self.rotated[k][(triples >> k * LETTER_BITS) & mask] for k in range(3))
+        return np.unpackbits((last ^ middle ^ first).view(np.uint8), axis=1).astype(np.float32)
+
 
 _profiles: list[Profiles] = []
 

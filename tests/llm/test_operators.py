@@ -310,6 +310,20 @@ def test_language_and_quality_on_unseen_rows(spark, small_dir, docs, texts):
     assert all(0 <= r["score"] <= 1 for _, r in by_row(quality_model.score_quality(docs, model), texts))
 
 
+def test_languages_of_other_scripts_are_told_apart(spark):
+    """Russian, and made-up languages with other letters of the same script in place of its own."""
+    words = "это большой дом который стоит на берегу реки и дети играют там каждый день когда светит солнце".split()
+    random, rows = np.random.default_rng(1), []
+    for i in range(240):
+        shift = i % 3 * 5
+        text = " ".join(random.choice(words, 6))
+        rows.append((i, "".join(chr(ord(c) + shift) if c != " " else c for c in text), f"shift{shift}"))
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    prototypes = language.learn_prototypes(corpus.where("doc_id % 2 = 0"))
+    found = language.identify_languages(corpus.where("doc_id % 2 = 1"), prototypes).join(corpus, "doc_id").collect()
+    assert sum(r["lang_pred"] == r["lang"] for r in found) >= 0.97 * len(found)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     results = [
