@@ -19,10 +19,6 @@ DIMENSIONS = 512
 GAP = 0
 UNDETERMINED = "und"
 
-# Rows that the prototypes are learned from, about this many of any corpus, chosen by a hash of the id.
-TRAINING_ROWS = 20_000
-
-
 # A letter's number has up to 21 bits, and a vector is stored as bits in so many words; a set bit is a minus one.
 LETTER_BITS = 21
 WORDS = DIMENSIONS // 64
@@ -84,14 +80,13 @@ def profiles() -> Profiles:
     return _profiles[0]
 
 
-def learn_prototypes(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
+def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     """The prototype of each language in rows of ``doc_id, text, lang``; rows without text or lang don't count.
 
-    ``training_rows`` bounds the sample; only one sum for each language and dimension reaches the driver.
+    All other rows do, so that rare languages have a prototype in any corpus. Only one sum for each language and
+    dimension reaches the driver.
     """
     known = labelled.where("text is not null and lang is not null")
-    share = min(1.0, training_rows / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     def make():
         maker = profiles()
@@ -105,7 +100,7 @@ def learn_prototypes(labelled: DataFrame, training_rows: int = TRAINING_ROWS) ->
 
         return add
 
-    sums = map_rows(sample.select("text", "lang"), make, "lang string, total array<double>")
+    sums = map_rows(known.select("text", "lang"), make, "lang string, total array<double>")
     totals = sums.select("lang", F.posexplode("total").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value"))
     found: dict[str, np.ndarray] = {}
     for lang, at, value in totals.collect():

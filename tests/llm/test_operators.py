@@ -324,6 +324,13 @@ def test_languages_of_other_scripts_are_told_apart(spark):
     assert sum(r["lang_pred"] == r["lang"] for r in found) >= 0.97 * len(found)
 
 
+def test_rare_languages_of_a_large_corpus_have_prototypes(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id as doc_id", "'a b c' as text", "if(id % 10000 = 0, concat('rare', id), 'common') as lang"
+    )
+    assert len(language.learn_prototypes(rows)) == 7
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     results = [
