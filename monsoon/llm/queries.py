@@ -12,6 +12,7 @@ from monsoon.llm import (
     exact_copies,
     language,
     licenses,
+    near_vectors,
     packing,
     pii,
     quality_model,
@@ -85,3 +86,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     prototypes = language.learn_prototypes(docs.where(~held_out))
     found = language.identify_languages(docs, prototypes)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return near_vectors.group_near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
