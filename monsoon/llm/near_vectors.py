@@ -217,11 +217,14 @@ def find_links(vectors: DataFrame, least: float = LEAST_COSINE) -> tuple[DataFra
 
     vectors = written(_with_filters(vectors, vectors.count(), least), "vectors")
     entries = vectors.select("id", F.explode("filters").alias("filter"))
+    pivots = vectors.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
 
     # The smallest id of each filter is a pivot; a vector takes the first pivot that is close enough, or itself.
     offered = entries.groupBy("filter").agg(F.min("id").alias("pivot"))
-    offers = entries.join(offered, "filter").where("id != pivot").select(F.col("id").alias("a"), "pivot").distinct()
-    tried = compared(offers, "pivot")
+    offers = entries.join(offered, "filter").where("id != pivot").select("id", "pivot").distinct()
+    likely = offers.join(vectors.select("id", "sketch"), "id").join(pivots, "pivot")
+    likely = likely.where(~_apart("sketch", "pivot_sketch", angle / 2)).select(F.col("id").alias("a"), "pivot")
+    tried = compared(likely, "pivot")
     taken = tried.where(F.col("cosine") >= cos(angle / 2) + MARGIN).groupBy("a").agg(
         F.min(F.struct("pivot", "cosine")).alias("best")
     )
@@ -233,9 +236,8 @@ def find_links(vectors: DataFrame, least: float = LEAST_COSINE) -> tuple[DataFra
         F.count("*").alias("size"), F.acos(F.least(F.min("lean"), F.lit(1.0))).alias("radius")
     )
 
-    # Vectors meet caps in filters. A pivot's sketch tells most unlike ones apart before they are shuffled.
+    # Vectors meet caps in filters. Sketches tell most unlike ones apart before vectors are shuffled.
     listed = vectors.join(members, "id").select("id", "pivot", "sketch", F.explode("filters").alias("filter"))
-    pivots = vectors.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
     present = listed.select("filter", "pivot").distinct().join(pivots, "pivot")
     meetings = (
         listed.withColumnRenamed("pivot", "own")
