@@ -151,6 +151,13 @@ def weekly_pressure(daily: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame
     return round_measures(out, cfg.round_scale)
 
 
+def weekly_air(daily: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Mean and largest daily PM2.5 of the weeks of ``weekly_pressure``, weeks without air readings included."""
+    weeks = daily.groupBy("station_id", week_ending_sunday(F.col("time")).alias("time"))
+    means = weeks.agg(F.avg("pm2_5_mean").alias("pm2_5_mean"), F.max("pm2_5_mean").alias("pm2_5_max"))
+    return round_measures(means, cfg.round_scale)
+
+
 def monthly_summary(daily: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Monthly weather and PM2.5 summary with rainy and polluted day counts and a PM2.5 index.
 

@@ -664,3 +664,108 @@ STREAM_DAILY_WEATHER_SQL = (
     + DAILY_CTE
     + "\nSELECT * FROM dw_agg"
 )
+
+STREAM_AIR_FLAGS_SQL = f"""{BASE}
+SELECT src_seq, station_id, time, qa_flags FROM af"""
+
+READ_HOURLY_CSV_SQL = f"""{BASE}
+SELECT 'weather' AS source, src_seq, station_id, time, {", ".join(_W)}, {", ".join(f"NULL AS {m}" for m in _A)} FROM w
+UNION ALL
+SELECT 'air', src_seq, station_id, time, {", ".join("NULL" for _ in _W)}, {", ".join(_A)} FROM a"""
+
+WEEKLY_AIR_SQL = f"""{DAILY_BASE}
+SELECT station_id, CAST(time + to_days(CAST(6 - (isodow(time) - 1) AS INTEGER)) AS DATE) AS time,
+  {_r2("avg(pm2_5_mean)")} AS pm2_5_mean, {_r2("max(pm2_5_mean)")} AS pm2_5_max
+FROM j GROUP BY 1, 2"""
+
+RAIN_EVENT_WASHOUT_SQL = f"""{CLEAN_BASE},
+wet AS (
+  SELECT *, coalesce(time - lag(time) OVER (PARTITION BY station_id ORDER BY time) > INTERVAL 6 HOUR, true) AS starts
+  FROM wc WHERE prcp > 0
+),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY station_id ORDER BY time) AS event FROM wet
+),
+ev AS (
+  SELECT station_id, min(time) AS event_start, max(time) AS event_end, count(*) AS wet_hours, sum(prcp) AS rain_total
+  FROM numbered GROUP BY station_id, event
+),
+pm AS (
+  SELECT ev.*,
+    (SELECT avg(pm2_5) FROM ac WHERE ac.station_id = ev.station_id
+      AND ac.time >= event_start - INTERVAL 6 HOUR AND ac.time < event_start) AS pm2_5_before,
+    (SELECT avg(pm2_5) FROM ac WHERE ac.station_id = ev.station_id
+      AND ac.time > event_end AND ac.time <= event_end + INTERVAL 6 HOUR) AS pm2_5_after
+  FROM ev
+)
+SELECT *, pm2_5_after / nullif(pm2_5_before, 0) AS ratio FROM pm"""
+
+POLLUTION_EPISODES_SQL = f"""{DAILY_BASE},
+p AS (SELECT *, time - CAST(row_number() OVER (PARTITION BY station_id ORDER BY time) AS INTEGER) AS run
+      FROM j WHERE round(pm2_5_mean, 9) > 50)
+SELECT station_id, min(time) AS start_day, max(time) AS end_day, count(*) AS days, avg(pm2_5_mean) AS pm2_5_mean,
+  max(pm2_5_mean) AS pm2_5_peak, first(time ORDER BY round(pm2_5_mean, 9) DESC, time) AS peak_day,
+  coalesce(sum(precipitation_sum), 0.0) AS precipitation_total, avg(wind_speed_mean) AS wind_speed_mean
+FROM p GROUP BY station_id, run"""
+
+ROLLING_PM25_SQL = f"""{CLEAN_BASE}
+SELECT station_id, time, count(pm2_5) OVER last_day AS readings, avg(pm2_5) OVER last_day AS pm2_5_24h,
+  coalesce(round(avg(pm2_5) OVER last_day, 9) > 50, false) AS polluted
+FROM ac
+WINDOW last_day AS (PARTITION BY station_id ORDER BY time
+  RANGE BETWEEN INTERVAL '23 hours 59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW)"""
+
+POLLUTION_BY_WIND_SECTOR_SQL = f"""{CLEAN_BASE},
+p AS (
+  SELECT station_id, CAST(floor(round((wdir + 11.25) / 22.5, 9)) AS INTEGER) % 16 AS sector, pm2_5
+  FROM wc JOIN ac USING (station_id, time) WHERE wspd > 0 AND wdir IS NOT NULL AND pm2_5 IS NOT NULL
+),
+q AS (SELECT station_id, round(quantile_cont(pm2_5, 0.75), 9) AS bound FROM p GROUP BY 1)
+SELECT station_id, sector, count(*) AS hours, avg(pm2_5) AS pm2_5_mean,
+  count_if(round(pm2_5, 9) > bound) AS high_hours, count_if(round(pm2_5, 9) > bound) / count(*) AS high_share
+FROM p JOIN q USING (station_id) GROUP BY 1, 2"""
+
+BACKFILL_AIR_HOURS_SQL = f"""{CLEAN_BASE},
+steps AS ({UNPACK_AIR_RESPONSES_SQL}),
+latest AS (
+  SELECT DISTINCT ON (station_id, time) s.* FROM steps s
+  JOIN (SELECT DISTINCT response_id, requested_at FROM air_responses) r USING (response_id)
+  WHERE time = date_trunc('hour', time)
+  ORDER BY station_id, time, requested_at DESC, response_id DESC, step
+),
+kept AS (
+  SELECT *, coalesce(least({", ".join(_A)}) < 0, false) AS bad, coalesce(pm2_5 > pm10, false) AS mixed,
+    coalesce((hour(time) >= 19 OR hour(time) <= 5) AND uv_index > 0.1, false) AS night
+  FROM latest ANTI JOIN ac USING (station_id, time)
+)
+SELECT station_id, time, 'feed' AS origin, {", ".join(_A)} FROM ac
+UNION ALL
+SELECT station_id, time, 'response', CASE WHEN NOT bad AND NOT mixed THEN pm10 END,
+  CASE WHEN NOT bad AND NOT mixed THEN pm2_5 END, CASE WHEN night THEN 0.0 WHEN NOT bad THEN uv_index END,
+  CASE WHEN NOT bad THEN ozone END, CASE WHEN NOT bad THEN carbon_monoxide END
+FROM kept"""
+
+AIR_STEPS_WITH_WEATHER_SQL = f"""{CLEAN_BASE},
+steps AS ({UNPACK_AIR_RESPONSES_SQL}),
+near AS (
+  SELECT DISTINCT ON (response_id, step) response_id, step, wc.time AS weather_time,
+    CAST(epoch(wc.time) - epoch(steps.time) AS BIGINT) AS offset_s, {", ".join(_W)}
+  FROM steps JOIN wc ON wc.station_id = steps.station_id
+    AND wc.time BETWEEN steps.time - INTERVAL 1 HOUR AND steps.time + INTERVAL 1 HOUR
+  ORDER BY response_id, step, abs(epoch_us(wc.time) - epoch_us(steps.time)), wc.time
+)
+SELECT steps.*, weather_time, offset_s, {", ".join(_W)} FROM steps LEFT JOIN near USING (response_id, step)"""
+
+RESTATED_DAILY_WEATHER_SQL = f"""
+WITH published AS ({STREAM_DAILY_WEATHER_SQL}),
+restated AS ({CLEAN_BASE},
+{DAILY_CTE}
+SELECT * FROM dw_agg),
+cells AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT r.station_id, r.time, '{c}' AS measure, {_r2(f'p.{c}')} AS published, {_r2(f'r.{c}')} AS restated, "
+    "p.time IS NOT NULL AS was_published FROM restated r LEFT JOIN published p ON p.station_id = r.station_id AND p.time = r.time"
+    for c in _DW_COLS
+) + """
+)
+SELECT * FROM cells WHERE published IS DISTINCT FROM restated"""

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG
 from monsoon.functions.flags import labels_where
-from monsoon.operators import cleaning, fill, quality, resample
+from monsoon.operators import cleaning, combine, fill, pollution, quality, resample
 from monsoon.plans import processing, reporting
 from monsoon.schemas import AIR_MEASURES, WEATHER_MEASURES
 from monsoon.session import new_run_dir
-from monsoon.sources import landed
+from monsoon.sources import landed, responses
 
 CFG = DEFAULT_CONFIG
 
@@ -205,6 +205,11 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, resample.monthly_summary(daily, CFG), "monthly")
 
 
+def weekly_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly PM2.5 beside the weekly pressure table."""
+    return resample.weekly_air(processing.stages(spark, data_dir, CFG).joined, CFG)
+
+
 def resample_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense local weeks of cleaned weather and air readings with caller-chosen aggregates."""
     w = cleaning.weather_clean(_weather(spark, data_dir), CFG)
@@ -316,7 +321,7 @@ def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each station's rule summaries and impact report as JSON files; returns what was written."""
     s = _saved_stages(spark, data_dir)
     out = new_run_dir(spark, "report_json")
-    reporting.write_report_json(processing.report_files(s, CFG), out)
+    reporting.write_report_json(processing.report_files(s, CFG, counted=_saved_counts(spark, s)), out)
     return reporting.read_report_json(spark, out)
 
 
@@ -468,10 +473,60 @@ def select_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_air_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpacks landed responses and writes them as an hourly air table."""
-    from monsoon.sources import responses
+    return _written(spark, _steps(spark, data_dir), "unpacked_air")
+
+
+# PM2.5 and weather ------------------------------------------------------------------------
 
+
+def _steps(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     raw = landed.read_landed(spark, data_dir, "air_responses")
-    return _written(spark, responses.unpack_responses(responses.distinct_responses(raw), CFG), "unpacked_air")
+    return responses.unpack_responses(responses.distinct_responses(raw), CFG, carry)
+
+
+def rain_event_washout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 just before and just after each rain event."""
+    weather = cleaning.weather_clean(_weather(spark, data_dir), CFG)
+    return pollution.rain_event_washout(weather, cleaning.air_clean(_air(spark, data_dir), CFG))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of polluted days."""
+    return pollution.pollution_episodes(processing.stages(spark, data_dir, CFG).joined, CFG)
+
+
+def rolling_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PM2.5 of the last 24 hours at every reading."""
+    return pollution.rolling_pm25(cleaning.air_clean(_air(spark, data_dir), CFG), CFG)
+
+
+def pollution_by_wind_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PM2.5 by wind direction."""
+    weather = cleaning.weather_clean(_weather(spark, data_dir), CFG)
+    return pollution.pollution_by_wind_sector(weather, cleaning.air_clean(_air(spark, data_dir), CFG), cfg=CFG)
+
+
+def weather_adjusted_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly PM2.5 without the influence of weather."""
+    return pollution.weather_adjusted_pm25(_written(spark, _daily_export(spark, data_dir), "daily"))
+
+
+def backfill_air_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly air series, completed from API responses."""
+    return combine.backfill_air_hours(
+        cleaning.air_clean(_air(spark, data_dir), CFG), _steps(spark, data_dir, "requested_at"), CFG
+    )
+
+
+def air_steps_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step of the API responses with the nearest weather reading."""
+    return combine.nearest_weather(_steps(spark, data_dir), cleaning.weather_clean(_weather(spark, data_dir), CFG))
+
+
+def restated_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily weather figures that late readings changed."""
+    clean = cleaning.weather_clean(_weather(spark, data_dir), CFG)
+    return combine.restated_daily_weather(stream_daily_weather(spark, data_dir), clean, CFG)
 
 
 # Approximate scans --------------------------------------------------------------------
@@ -500,6 +555,25 @@ def monthly_pm25_p95_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # Files --------------------------------------------------------------------------------
 
 
+def read_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports both hourly sources as headed CSV files and reads them back as typed readings.
+
+    Records whose time can't be read go to a quarantine table.
+    """
+    from monsoon.sources import hourly_csv
+
+    out, parts = new_run_dir(spark, "hourly_csv"), []
+    for source, measures, header in (("weather", WEATHER_MEASURES, "time"), ("air", AIR_MEASURES, "date")):
+        raw = landed.read_landed(spark, data_dir, f"{source}_obs")
+        hourly_csv.write_hourly_csv(raw, f"{out}/{source}", measures, header)
+        parsed = hourly_csv.read_hourly_csv(spark, f"{out}/{source}", source, CFG)
+        landed.bad_time_rows(parsed, source).write.mode("append").parquet(f"{out}/quarantine")
+        good = parsed.where(F.col("time").isNotNull())
+        parts.append(good.select(F.lit(source).alias("source"), "src_seq", "station_id", "time", *measures))
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.select("source", "src_seq", "station_id", "time", *WEATHER_MEASURES, *AIR_MEASURES)
+
+
 def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports daily, weekly and monthly tables as CSV; returns the list of written folders and rows."""
     from monsoon.sources import csv_tables
@@ -580,13 +654,23 @@ def _daily_feed(spark: SparkSession, data_dir: str):
 
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _daily_feed(spark, data_dir).daily.read()
+    """Daily weather from the on-time readings of the live feed: emitted days, and those still open at its end."""
+    return _daily_feed(spark, data_dir).current(CFG)
 
 
 def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_feed(spark, data_dir).late.read()
 
 
+def stream_air_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags of every reading of the live air-quality feed."""
+    from monsoon.schemas import AIR_OBS
+    from monsoon.streaming import air, weather
+
+    stream = weather.landed_stream(spark, data_dir, "air_obs", AIR_OBS)
+    return air.run_air_feed(spark, stream, new_run_dir(spark, "air_feed"), CFG).flags(CFG)
+
+
 def stream_unpack_air_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     from monsoon.schemas import AIR_RESPONSES
     from monsoon.streaming import responses, weather

@@ -66,21 +66,21 @@ def materialized_stages(
     """Stages whose clean hourly and daily tables are written under ``out_dir`` and read back.
 
     Audits and reports take many counters from one run. Built on lazy stages,
-    each counter would re-read and re-clean the hourly sources; here each hourly
-    source is scanned twice (counters on arrival, then cleaning) and every later
+    each counter would re-read and re-clean the hourly sources; here the texts of each
+    source are read once, and every later
     stage reads the written table before it, which also cuts the lineage a lost
     executor would have to replay. With ``daily=False`` only the clean hourly
     tables are written and the daily stages stay lazy over them, for jobs that
     count hourly rows alone.
     """
-    wp = landed.parsed_weather(spark, data_dir, cfg)
-    ap = landed.parsed_air(spark, data_dir, cfg)
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         path = f"{out_dir}/{name}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    wp = saved(landed.parsed_weather(spark, data_dir, cfg), "weather_parsed")
+    ap = saved(landed.parsed_air(spark, data_dir, cfg), "air_parsed")
     wc = saved(cleaning.weather_clean(wp, cfg), "weather_clean")
     ac = saved(cleaning.air_clean(ap, cfg), "air_clean")
     if not daily:
@@ -135,15 +135,19 @@ def impact_files(cleaned: DataFrame, filled: DataFrame, folder: str = "qa_report
     )
 
 
-def report_files(s: Stages, cfg: Config = DEFAULT_CONFIG, folder: str = "qa_reports") -> DataFrame:
+def report_files(
+    s: Stages,
+    cfg: Config = DEFAULT_CONFIG,
+    folder: str = "qa_reports",
+    counted: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """The job's JSON reports as rows shaped like landed report files.
 
     Per station: ``qa_summary_{rule_set}.json`` for each rule set and
-    ``qa_impact_report.json``, under ``{folder}/{station_id}/``.
+    ``qa_impact_report.json``, under ``{folder}/{station_id}/``. ``counted`` may pass the written result of
+    ``counts``, which every report reads.
     """
-    from pyspark import StorageLevel
-
-    w_counts, a_counts = (c.persist(StorageLevel.MEMORY_AND_DISK) for c in counts(s, cfg))
+    w_counts, a_counts = counted or counts(s, cfg)
     summary = quality.rule_summary(w_counts, a_counts, cfg)
     cleaned = audit.cleaning_impact(w_counts, "weather").unionByName(audit.cleaning_impact(a_counts, "air"))
     reports = summary_files(summary, folder).unionByName(impact_files(cleaned, fill_impact(s), folder))
@@ -153,30 +157,31 @@ def report_files(s: Stages, cfg: Config = DEFAULT_CONFIG, folder: str = "qa_repo
 def run_processing(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> dict[str, str]:
     """Run the processing job and write its tables under ``out_dir``; returns the table paths.
 
-    The quarantine, the clean hourly tables and the station counters each scan the
-    hourly sources for the columns they need; nothing hourly is cached. Clean hourly and unrounded daily tables are written and read
-    back, which cuts the lineage before the daily and report stages.
+    The texts of each source are parsed once into a typed table, from which the quarantine, the clean
+    hourly tables and the station counters are made. Written tables are read back, which cuts the lineage before
+    the daily and report stages.
     """
     from pyspark import StorageLevel
 
-    names = ("quarantine", "weather_clean", "air_clean", "report_files", "daily_unrounded", "daily", "weekly", "monthly")
+    names = (
+        "weather_parsed", "air_parsed", "quarantine", "weather_clean", "air_clean", "weather_counts", "air_counts",
+        "report_files", "daily_unrounded", "daily", "weekly", "monthly",
+    )
     paths = {name: f"{out_dir}/{name}" for name in names}
-    wp = landed.parse_weather(landed.read_landed(spark, data_dir, "weather_obs"), cfg)
-    ap = landed.parse_air(landed.read_landed(spark, data_dir, "air_obs"), cfg)
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    wp = saved(landed.parse_weather(landed.read_landed(spark, data_dir, "weather_obs"), cfg), "weather_parsed")
+    ap = saved(landed.parse_air(landed.read_landed(spark, data_dir, "air_obs"), cfg), "air_parsed")
     kept = []
     try:
-        landed.bad_time_rows(wp, "weather").unionByName(landed.bad_time_rows(ap, "air")).write.parquet(paths["quarantine"])
+        saved(landed.bad_time_rows(wp, "weather").unionByName(landed.bad_time_rows(ap, "air")), "quarantine")
         good_w = wp.where(F.col("time").isNotNull())
         good_a = ap.where(F.col("time").isNotNull())
-        cleaning.weather_clean(good_w, cfg).write.parquet(paths["weather_clean"])
-        cleaning.air_clean(good_a, cfg).write.parquet(paths["air_clean"])
-        s = stages_from(
-            good_w,
-            good_a,
-            cfg,
-            spark.read.parquet(paths["weather_clean"]),
-            spark.read.parquet(paths["air_clean"]),
-        )
+        clean_w = saved(cleaning.weather_clean(good_w, cfg), "weather_clean")
+        s = stages_from(good_w, good_a, cfg, clean_w, saved(cleaning.air_clean(good_a, cfg), "air_clean"))
         # Daily stages are small (one row per station day) and feed the joined
         # table and every fill counter; keep them rather than recompute them.
         s = Stages(
@@ -188,7 +193,8 @@ def run_processing(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config
         )
         kept.extend([s.daily_weather, s.daily_air, s.filled_weather, s.filled_air, s.joined])
         s.joined.write.parquet(paths["daily_unrounded"])
-        report_files(s, cfg).write.parquet(paths["report_files"])
+        counted = tuple(saved(c, name) for c, name in zip(counts(s, cfg), ("weather_counts", "air_counts")))
+        report_files(s, cfg, counted=counted).write.parquet(paths["report_files"])
     finally:
         for df in kept:
             df.unpersist()
@@ -210,4 +216,7 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """Read the written daily table back in its column order (partition column ``year`` dropped)."""
     from monsoon.schemas import DAILY_MEASURES
 
-    return spark.read.parquet(path).select("station_id", "time", *DAILY_MEASURES, "qa_flags")
+    # Without a schema, the type of a partition column would depend on its values.
+    measures = ", ".join(f"{name} double" for name in DAILY_MEASURES)
+    rows = spark.read.schema(f"time date, {measures}, qa_flags string, station_id long, year int").parquet(path)
+    return rows.select("station_id", "time", *DAILY_MEASURES, "qa_flags")

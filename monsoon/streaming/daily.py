@@ -7,7 +7,8 @@ once the feed has moved past a day's close (the latest ``ingested_at`` seen is
 beyond it), the day is computed from every on-time reading of that station day
 (flags, duplicates and cleaning judged among them) and emitted exactly once.
 The feed lands in arrival order, so no on-time reading of a closed day can come
-later. ``flush`` closes the remaining days when the input ends.
+later. Days that are still open are never stored: ``DailyFeed.current`` computes them
+when it is read, so a feed that stops can go on later as if it had never stopped.
 """
 
 from __future__ import annotations
@@ -103,45 +104,42 @@ class DailyFeed:
         # One row per batch: the latest landing instant seen so far.
         self.marks = BatchTable(spark, f"{self.out_dir}/watermarks", MARKS)
 
-    def watermark(self, before: int) -> int | None:
-        """The latest landing instant of batches below ``before``, from the one-row-per-batch marks."""
+    def watermark(self, before: int | None = None) -> int | None:
+        """The latest landing instant of all batches, or of those below ``before``, from the one-row-per-batch marks."""
         row = self.marks.read(before=before).agg(F.max("max_ingested_micros").alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])
 
+    def current(self, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+        """Emitted days, and the open ones as their readings stand."""
+        still_open = _not_emitted(self, None, self.watermark(), None, cfg)
+        return self.daily.read().unionByName(still_open.select(*[F.col(f.name).cast(f.dataType) for f in DAILY]))
 
-def _days(on_time: DataFrame) -> DataFrame:
-    return on_time.select("station_id", F.to_date("time").alias("time"))
 
+def _not_emitted(
+    feed: DailyFeed, before: int | None, since_micros: int | None, until_micros: int | None, cfg: Config
+) -> DataFrame:
+    """Daily weather of the on-time readings of every station day that has not been emitted yet.
 
-def emit_closed(
-    feed: DailyFeed,
-    batch_id: int,
-    watermark_micros: int | None,
-    cfg: Config = DEFAULT_CONFIG,
-    since_micros: int | None = None,
-) -> None:
-    """Emit every station day closed by ``watermark_micros`` (None closes all) and not emitted yet.
-
-    With ``since_micros``, the previous watermark, only readings and emitted days
-    from ``first_open_day(since_micros)`` on are read: the filter on ``time``
-    reaches the parquet scans, so earlier files are skipped by their statistics.
+    With ``since_micros``, the watermark at which days were last emitted, only readings and emitted days from
+    ``first_open_day`` on are read: the filter on ``time`` reaches the parquet scans, so earlier files are
+    skipped by their statistics. ``until_micros`` leaves out the days that close later.
     """
-    rows = feed.on_time.read(before=batch_id + 1)
-    done = feed.daily.read(before=batch_id).select("station_id", "time")
+    rows = feed.on_time.read(before=None if before is None else before + 1)
+    done = feed.daily.read(before=before).select("station_id", "time")
     if since_micros is not None:
         start = first_open_day(since_micros, cfg)
         rows = rows.where(F.col("time") >= F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz"))
         done = done.where(F.col("time") >= F.lit(start.isoformat()).cast("date"))
-    days = _days(rows).distinct()
-    if watermark_micros is not None:
-        days = days.where(close_micros(F.col("time"), cfg) < F.lit(watermark_micros))
-    closing = days.join(done, ["station_id", "time"], "left_anti")
-    chosen = rows.join(closing, [rows.station_id == closing.station_id, F.to_date(rows.time) == closing.time], "left_semi")
-    clean = weather_clean(chosen, cfg)
-    daily = clean.groupBy("station_id", F.to_date("time").alias("time")).agg(
-        *[v.alias(k) for k, v in daily_weather_aggs().items()]
+    days = rows.select("station_id", F.to_date("time").alias("time")).distinct()
+    if until_micros is not None:
+        days = days.where(close_micros(F.col("time"), cfg) < F.lit(until_micros))
+    wanted = days.join(done, ["station_id", "time"], "left_anti")
+    chosen = rows.join(wanted, [rows.station_id == wanted.station_id, F.to_date(rows.time) == wanted.time], "left_semi")
+    return (
+        weather_clean(chosen, cfg)
+        .groupBy("station_id", F.to_date("time").alias("time"))
+        .agg(*[v.alias(k) for k, v in daily_weather_aggs().items()])
     )
-    feed.daily.append(daily, batch_id)
 
 
 def process_batch(feed: DailyFeed, batch: DataFrame, batch_id: int, cfg: Config = DEFAULT_CONFIG) -> None:
@@ -167,23 +165,11 @@ def process_batch(feed: DailyFeed, batch: DataFrame, batch_id: int, cfg: Config
     candidates = [v for v in (row["m"] if row else None, previous) if v is not None]
     if candidates:
         feed.marks.append(feed.spark.createDataFrame([(max(candidates),)], MARKS), batch_id)
-        emit_closed(feed, batch_id, max(candidates), cfg, since_micros=previous)
-
-
-def flush(feed: DailyFeed, cfg: Config = DEFAULT_CONFIG) -> None:
-    """Close every remaining day once the input has ended (recorded as one more batch)."""
-    last = max(
-        [b for b in (feed.on_time.last_committed(), feed.daily.last_committed()) if b is not None],
-        default=-1,
-    )
-    since = feed.watermark(before=last + 1)
-    emit_closed(feed, last + 1, None, cfg, since_micros=since)
+        feed.daily.append(_not_emitted(feed, batch_id, previous, max(candidates), cfg), batch_id)
 
 
-def run_daily_feed(
-    spark: SparkSession, stream: DataFrame, out_dir: str, cfg: Config = DEFAULT_CONFIG, final: bool = True
-) -> DailyFeed:
-    """Drain the available input through the roll-up; with ``final`` also close the open days."""
+def run_daily_feed(spark: SparkSession, stream: DataFrame, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> DailyFeed:
+    """Drain the available input through the roll-up, going on where an earlier run over ``out_dir`` stopped."""
     feed = DailyFeed(spark, out_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(feed, df, bid, cfg))
@@ -192,6 +178,4 @@ def run_daily_feed(
         .start()
     )
     query.awaitTermination()
-    if final:
-        flush(feed, cfg)
     return feed

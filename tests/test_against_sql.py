@@ -79,8 +79,30 @@ CASES = {
     "hourly_calendar_labels": (jobs.hourly_calendar_labels, sql.HOURLY_CALENDAR_LABELS_SQL, ["src_seq"]),
     "select_observations": (jobs.select_observations, sql.SELECT_OBSERVATIONS_SQL, ["src_seq"]),
     "unpack_air_responses": (jobs.unpack_air_responses, sql.UNPACK_AIR_RESPONSES_SQL, ["response_id", "step"]),
+    "weekly_air": (jobs.weekly_air, sql.WEEKLY_AIR_SQL, ["station_id", "time"]),
+    "rain_event_washout": (jobs.rain_event_washout, sql.RAIN_EVENT_WASHOUT_SQL, ["station_id", "event_start"]),
+    "pollution_episodes": (jobs.pollution_episodes, sql.POLLUTION_EPISODES_SQL, ["station_id", "start_day"]),
+    "rolling_pm25": (jobs.rolling_pm25, sql.ROLLING_PM25_SQL, ["station_id", "time"]),
+    "pollution_by_wind_sector": (
+        jobs.pollution_by_wind_sector,
+        sql.POLLUTION_BY_WIND_SECTOR_SQL,
+        ["station_id", "sector"],
+    ),
+    "backfill_air_hours": (jobs.backfill_air_hours, sql.BACKFILL_AIR_HOURS_SQL, ["station_id", "time"]),
+    "air_steps_with_weather": (
+        jobs.air_steps_with_weather,
+        sql.AIR_STEPS_WITH_WEATHER_SQL,
+        ["response_id", "step"],
+    ),
+    "restated_daily_weather": (
+        jobs.restated_daily_weather,
+        sql.RESTATED_DAILY_WEATHER_SQL,
+        ["station_id", "time", "measure"],
+    ),
+    "read_hourly_csv": (jobs.read_hourly_csv, sql.READ_HOURLY_CSV_SQL, ["source", "src_seq"]),
     # Streams and incremental upkeep end in the same tables as their batch jobs.
     "stream_weather_flags": (jobs.stream_weather_flags, sql.STREAM_WEATHER_FLAGS_SQL, ["src_seq"]),
+    "stream_air_flags": (jobs.stream_air_flags, sql.STREAM_AIR_FLAGS_SQL, ["src_seq"]),
     "stream_dedup_hours": (jobs.stream_dedup_hours, sql.STREAM_DEDUP_HOURS_SQL, ["station_id", "time"]),
     "stream_rule_counts": (jobs.stream_rule_counts, sql.STREAM_RULE_COUNTS_SQL, ["station_id", "id"]),
     "stream_daily_weather": (jobs.stream_daily_weather, sql.STREAM_DAILY_WEATHER_SQL, ["station_id", "time"]),

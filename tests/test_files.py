@@ -20,7 +20,7 @@ def _close(a, b):
 
 def test_daily_csv_round_trip(spark, odd_dir):
     daily = jobs._daily_export(spark, odd_dir)
-    stations = landed.read_landed(spark, odd_dir, "stations", spread=False)
+    stations = landed.read_landed(spark, odd_dir, "stations")
     out = new_run_dir(spark, "test_csv")
     csv_tables.write_table_csv(daily, stations, out, "daily", DEFAULT_CONFIG)
     back = {(r["station_id"], r["time"]): r for r in csv_tables.read_processed_daily(spark, out).collect()}
@@ -62,6 +62,6 @@ def test_report_json_round_trip(spark, small_dir):
 
 def test_write_report_json_job_lists_every_station(spark, small_dir):
     files = jobs.write_report_json(spark, small_dir).toPandas()
-    stations = landed.read_landed(spark, small_dir, "stations", spread=False).count()
+    stations = landed.read_landed(spark, small_dir, "stations").count()
     assert files.file_name.str.split("/").str[0].nunique() <= stations
     assert len(files) > 0

@@ -1,7 +1,9 @@
-"""Streams fed in several micro-batches end in the same tables as one batch."""
+"""Streams fed in several micro-batches end in the same tables as one batch, also after a restart."""
 
 from __future__ import annotations
 
+import os
+import random
 import time
 
 import pyarrow.parquet as pq
@@ -10,21 +12,42 @@ import pytest
 import compare
 from monsoon.plans import duckdb_sql as sql
 from monsoon.plans import jobs
+from monsoon.schemas import AIR_OBS
+from monsoon.session import new_run_dir
+from monsoon.streaming import air, daily, weather
+
+PARTS = 5
+
+
+def _land(source_dir, out, name, parts, order):
+    """Land the given parts of a table's arrival order as files, one after another."""
+    table = pq.read_table(f"{source_dir}/{name}.parquet").sort_by([("ingested_at", "ascending"), ("src_seq", "ascending")])
+    step = -(-table.num_rows // parts)
+    os.makedirs(f"{out}/{name}.parquet", exist_ok=True)
+    now = time.time() - 1000
+    for i in order:
+        path = f"{out}/{name}.parquet/part-{i:02d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        # The file source takes files in the order in which they were modified.
+        os.utime(path, (now + 10 * i, now + 10 * i))
 
 
 @pytest.fixture(scope="module")
 def split_dir(odd_dir, tmp_path_factory):
     """The odd weather rows in arrival order, landed as five files one after another."""
     out = tmp_path_factory.mktemp("landed")
-    table = pq.read_table(f"{odd_dir}/weather_obs.parquet").sort_by([("ingested_at", "ascending"), ("src_seq", "ascending")])
-    n = table.num_rows
-    step = -(-n // 5)
-    for i, start in enumerate(range(0, n, step)):
-        pq.write_table(table.slice(start, step), f"{out}/weather_obs_{i:02d}.parquet")
-        time.sleep(1.1)  # the file source takes files in modification-time order
+    _land(odd_dir, out, "weather_obs", PARTS, range(PARTS))
     return str(out)
 
 
+def _same(result, data_dir, statement, key):
+    expected = compare.rows_of(compare.duckdb_over(data_dir).execute(statement).df())
+    got = compare.rows_of(result.toPandas())
+    problems = compare.differences(got, expected, key)
+    assert not problems, problems[:10]
+    assert len(got) == len(expected) > 0
+
+
 @pytest.mark.parametrize(
     "name,job,statement,key",
     [
@@ -35,8 +58,30 @@ def split_dir(odd_dir, tmp_path_factory):
     ],
 )
 def test_several_batches(spark, odd_dir, split_dir, name, job, statement, key):
-    expected = compare.rows_of(compare.duckdb_over(odd_dir).execute(statement).df())
-    got = compare.rows_of(job(spark, split_dir).toPandas())
-    problems = compare.differences(got, expected, key)
-    assert not problems, problems[:10]
-    assert len(got) == len(expected)
+    _same(job(spark, split_dir), odd_dir, statement, key)
+
+
+def test_daily_feed_goes_on_after_a_stop(spark, odd_dir, tmp_path):
+    """Three files, a look at the result, then the other two: no day is lost or closed too early."""
+    out = new_run_dir(spark, "test_daily_feed")
+    for order in (range(3), range(3, PARTS)):
+        _land(odd_dir, tmp_path, "weather_obs", PARTS, order)
+        feed = daily.run_daily_feed(spark, weather.landed_stream(spark, str(tmp_path), "weather_obs"), out)
+        assert feed.current().count() > 0
+    _same(feed.current(), odd_dir, sql.STREAM_DAILY_WEATHER_SQL, ["station_id", "time"])
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_air_flags_do_not_depend_on_files_or_stops(spark, odd_dir, tmp_path, shuffled):
+    out, table = new_run_dir(spark, "test_air_feed"), pq.read_table(f"{odd_dir}/air_obs.parquet").sort_by("src_seq")
+    if shuffled:
+        order = random.Random(1).sample(range(table.num_rows), table.num_rows)
+        table = table.take(order)
+    step = -(-table.num_rows // PARTS)
+    os.makedirs(f"{tmp_path}/air_obs.parquet")
+    for run in (range(2), range(2, PARTS)):
+        for i in run:
+            pq.write_table(table.slice(i * step, step), f"{tmp_path}/air_obs.parquet/part-{i}.parquet")
+        feed = air.run_air_feed(spark, weather.landed_stream(spark, str(tmp_path), "air_obs", AIR_OBS), out)
+    assert (feed.revised.read().count() > 0) == shuffled
+    _same(feed.flags(), odd_dir, sql.STREAM_AIR_FLAGS_SQL, ["src_seq"])
