@@ -151,6 +151,19 @@ def test_personal_data_has_all_plain_spans_and_more(docs, texts):
     assert row["text"] == "write to [EMAIL] or [PHONE], host [IP], not 300.1.1.1"
 
 
+def test_thousands_of_spans_in_one_text(spark):
+    """Lines of a made-up log, with spans on both sides of every place where the text may be cut."""
+    lines = [f"host 10.0.{i % 250}.7 wrote to jo{i}@mail.example.com,{'é' * (i % 9)} then" for i in range(4000)]
+    for text in ("\n".join(lines), " ".join(lines)):
+        table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        (row,) = pii.find_personal_data(table).collect()
+        kinds = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(?:\.[0-9]+){3}"))
+        spans = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern in kinds for m in re.finditer(pattern, text)]
+        assert (row["n_email"], row["n_ip"]) == (4000, 4000) and row["base_sha256"] == sha(",".join(spans))
+        (row,) = pii.mask_personal_data(table).collect()
+        assert row["text"] == re.sub(kinds[1][1], "[IP]", re.sub(kinds[0][1], "[EMAIL]", text))
+
+
 def test_personal_data_in_forms_that_the_plain_rules_lack(spark):
     """The addresses and numbers are made up for the test."""
     known = [(i, f"write to jo{i}@mail.example.com or +1 (017) 555-{7000 + i}, see 10.0.0.{i}") for i in range(40)]
