@@ -284,7 +284,9 @@ def test_many_variants_of_one_text_equal_brute_force(spark):
 @pytest.mark.parametrize("boundary", [0, 3, 10])
 def test_linked_sets_always_share_enough_keys(boundary):
     random = np.random.default_rng(boundary)
-    frequent = np.arange(0, 400, 7)
+    frequent = np.zeros(similar_texts.SIEVE_BITS // 64, np.int64)
+    for element in range(0, 400, 7):
+        frequent[element >> 6] |= np.int64(1) << np.int64(element & 63)
     for _ in range(400):
         whole = np.sort(random.choice(400, random.integers(1, 60), replace=False))
         other = np.sort(np.setdiff1d(whole, random.choice(whole, len(whole) // 5)))
