@@ -82,17 +82,20 @@ def label_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns; see ``label_copies`` for which these are.
+
+    Null, empty and blank texts are equal, so one of them stays. An empty table gives no rows.
+    """
     columns = [F.col(f"row.`{name}`") for name in docs.columns]
+    # A null id has a text of its own, so that rows meet by plain equality and are shuffled once for both steps.
+    own_id = lambda c: F.coalesce(F.col(c).cast("long").cast("string"), F.lit(""))
     rows = docs.select(
         F.struct("*").alias("row"),
         F.length(whole_text()).alias("n_chars"),
-        F.col("doc_id").cast("long").alias("id"),
+        own_id("doc_id").alias("id"),
         F.sha2(without_white_space(whole_text()), 256).alias("digest"),
     )
-    groups = copy_groups(docs)
-    stays = rows.join(
-        groups, (F.col("digest") == F.col("text_sha256")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi"
-    )
+    winners = copy_groups(docs).select(F.col("text_sha256").alias("digest"), own_id("keep_id").alias("id"))
     first = Window.partitionBy("digest", "id").orderBy(F.desc("n_chars"))
-    return stays.withColumn("repeat", F.row_number().over(first)).where("repeat = 1").select(*columns)
+    stays = rows.join(winners, ["digest", "id"], "left_semi").withColumn("repeat", F.row_number().over(first))
+    return stays.where("repeat = 1").select(*columns)

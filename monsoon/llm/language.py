@@ -42,10 +42,8 @@ class Profiles:
     def __init__(self):
         points = range(sys.maxunicode + 1)
         letters = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
-        # Letters are numbered from 1; all else is a gap.
-        self.numbers = np.where(letters, np.cumsum(letters), GAP)
-        vectors = letter_vectors(np.concatenate([[GAP], np.flatnonzero(letters)]))
-        self.rotated = [np.roll(vectors, place, axis=1) for place in range(3)]
+        # A letter's number is its code point; all else is a gap.
+        self.numbers = np.where(letters, np.arange(len(points)), GAP).astype(np.int32)
 
     def of(self, text: str) -> np.ndarray | None:
         """The profile of a whole text, of length one; None without a letter."""
@@ -65,8 +63,11 @@ class Profiles:
 
     def bind(self, triples: np.ndarray) -> np.ndarray:
         """The vectors of letter triples as bits: those of their letters, rotated by place and multiplied."""
-        mask = (1 << LETTER_BITS) - 1
-        last, middle, first = (self.rotated[k][(triples >> k * LETTER_BITS) & mask] for k in range(3))
+        numbers = (triples >> np.arange(3)[:, None] * LETTER_BITS) & (1 << LETTER_BITS) - 1
+        # A text has few different letters, so their vectors are made anew each time and none are kept.
+        letters, places = np.unique(numbers, return_inverse=True)
+        vectors, places = letter_vectors(letters), places.reshape(numbers.shape)
+        last, middle, first = (np.roll(vectors, k, axis=1)[places[k]] for k in range(3))
         return np.unpackbits((last ^ middle ^ first).view(np.uint8), axis=1).astype(np.float32)
 
 

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 BASE = 0x100000001B3
+# Longer texts are hashed in blocks of about so many bytes, so that a worker's tables stay small.
+BLOCK_BYTES = 1 << 18
+_SPACE = re.compile(rb"[ \t-\r]")
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _power_tables(length: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse, at least ``length`` of each, kept for the next text."""
-    if len(_powers[0]) < length:
-        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            factors = np.full(max(length, 1 << 16), base, np.uint64)
-            factors[0] = 1
-            _powers[i] = np.multiply.accumulate(factors)
-    return _powers
+    """Powers of the base and of its inverse, at least ``length`` of each; those for a block are kept."""
+    if len(_powers[0]) >= length:
+        return _powers
+    made = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        factors = np.full(max(length, BLOCK_BYTES + (1 << 12)), base, np.uint64)
+        factors[0] = 1
+        made.append(np.multiply.accumulate(factors))
+    if length <= len(made[0]) <= 2 * BLOCK_BYTES:
+        _powers[:] = made
+    return made
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,7 +35,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of UTF-8 text, in order; words are runs without white space.
+    """A 64-bit hash of each word of UTF-8 text, in order; words are runs without white space."""
+    blocks, start = [], 0
+    while len(data) - start > BLOCK_BYTES and (cut := _SPACE.search(data, start + BLOCK_BYTES)):
+        blocks.append(_block_hashes(data[start : cut.start()]))
+        start = cut.start()
+    return np.concatenate([*blocks, _block_hashes(data[start:])])
+
+
+def _block_hashes(data: bytes) -> np.ndarray:
+    """The hashes of the words in a block.
 
     Running sums of byte times power give the polynomial hash of any stretch as one difference.
     """
