@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,9 +168,19 @@ def compile_rules() -> list[Rule]:
 def resolve(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """Drop detections that lie inside one of higher priority, or inside a longer one of the same."""
     kept: list[tuple[int, int, Rule]] = []
-    for start, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0])):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
+    starts: list[int] = []
+    reach: list[int] = []
+    ordered = sorted(found, key=lambda f: (-f[2].priority, f[0], -f[1]))
+    for _, group in groupby(ordered, key=lambda f: f[2].priority):
+        furthest = -1
+        for start, end, rule in group:
+            # How far the detections of higher priority reach that start no later than this one.
+            before = bisect_right(starts, start)
+            if end > furthest and (before == 0 or end > reach[before - 1]):
+                kept.append((start, end, rule))
+                furthest = end
+        spans = sorted((start, end) for start, end, _ in kept)
+        starts, reach = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
     return kept
 
 
@@ -181,11 +193,12 @@ def scan_text(text: str, rules: list[Rule]) -> tuple[int, list[int], set[str], s
     line = b" %b " % line
     places, fixed = [], set()
     for phrase, label in PHRASES.items():
-        at = line.find(b" %b " % phrase)
+        at, counted, place = line.find(b" %b " % phrase), 0, 0
         while at >= 0:
-            places.append(line.count(b" ", 0, at))
+            place += line.count(b" ", counted, at)
+            places.append(place)
             fixed.add(label)
-            at = line.find(b" %b " % phrase, at + 1)
+            at, counted = line.find(b" %b " % phrase, at + 1), at
     found = [
         (m.start(), m.end(), rule) for rule in rules if rule.keyword in line for m in rule.pattern.finditer(line)
     ]

@@ -189,6 +189,25 @@ def test_boosted_trees_separate_cells():
     assert boosted_trees.threshold_for([], [], 0.95) == float("inf")
 
 
+def test_license_detections_inside_others_are_dropped():
+    """Random intervals against a comparison with all that are kept."""
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        rules = [licenses.Rule(str(i), b"", None, int(rng.integers(3)), 0.5) for i in range(12)]
+        found = [(int(a), int(a + rng.integers(1, 9)), rule) for a, rule in zip(rng.integers(0, 20, 12), rules)]
+        kept = []
+        for start, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0])):
+            if not any(a <= start and end <= b for a, b, _ in kept):
+                kept.append((start, end, rule))
+        assert {(a, b, r.priority) for a, b, r in licenses.resolve(found)} == {(a, b, r.priority) for a, b, r in kept}
+
+
+def test_license_phrases_are_counted_in_long_texts():
+    """A made-up text that repeats its license line many times."""
+    n_words, places, *_ = licenses.scan_text("all rights reserved word " * 50_000, licenses.compile_rules())
+    assert n_words == 200_000 and places == list(range(0, 200_000, 4))
+
+
 def test_licenses_report_phrases_and_the_longer_name(docs, texts):
     rows = {r["doc_id"]: r for _, r in by_row(licenses.scan_licenses(docs), texts)}
     row = rows[12]
