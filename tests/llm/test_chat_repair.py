@@ -51,7 +51,7 @@ def test_faults_and_repaired_texts(spark):
         (3, None, None, None),
         (4, 1, "assistant", "x!"), (4, None, "user", "y?"),
         (None, 0, "user", "a."), (None, 1, "assistant", "b."),
-    ]
+    ]
     table = spark.createDataFrame([(*r, "q") for r in rows], "conv_id long, turn int, role string, text string, audit string")
     known = table.select("conv_id").union(spark.range(9, 10))
     found = {r["conv_id"]: tuple(r)[1:] for r in chat_repair.audit_repairs(table.repartition(3), known).collect()}
