@@ -14,7 +14,8 @@ from monsoon.llm.text_columns import whole_text, without_white_space
 SYMBOLS = "[#*$%&|<>]+"
 CAPITALS = "[A-Z]+"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages; texts in other ones, or in none that is named, aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in that is was for on it with as by this are be from or an "
     "der die und das den von zu mit ist im für auf nicht ein eine dem des sich es auch "
@@ -38,7 +39,7 @@ class Threshold:
 THRESHOLDS = (
     Threshold("word_length", "word_chars", "n_words", low=2.0, high=20.0),
     Threshold("symbols_per_word", "n_symbols", "n_words", high=0.1),
-    Threshold("stop_words", "n_stop_words", "n_words", low=0.02),
+    Threshold("stop_words", "n_stop_words", "n_listed_words", low=0.02),
     Threshold("repeated_lines", "n_dup_lines", "n_lines", high=0.3),
     Threshold("capitals", "n_capitals", "word_chars", high=0.3),
 )
@@ -57,12 +58,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """Counts of every whole text, as long columns beside ``doc_id``.
 
     Words are runs without white space. ``n_repeat_words`` counts the words that lie in a window of
-    three words found twice or more. Null and empty texts have zero everywhere.
+    three words found twice or more. ``n_listed_words`` counts the words of texts whose ``lang`` has a list of
+    stop words. Null and empty texts have zero everywhere.
     """
+    listed = F.col("lang").isin(*STOP_WORD_LANGUAGES) if "lang" in docs.columns else F.lit(False)
     words = F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).select(
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), listed.alias("listed"), whole_text().alias("text")).select(
         "doc_id",
+        "listed",
         words.alias("words"),
         lines.alias("lines"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).alias("n_symbols"),
@@ -76,17 +80,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         .withColumn("pairs", _with_next("hashes", lambda x, y: F.xxhash64(x, y)))
         .withColumn("windows", _with_next("pairs", lambda x, y: F.xxhash64(x, y)))
     )
-    # Hash and position share one long, so that Spark sorts plain numbers; the position takes as many
-    # low bits as the text needs. Neighbours with equal high bits are repeats.
-    high_bits = F.expr("-1L << length(bin(size(words)))")
-    packed = F.transform("windows", lambda h, i: h.bitwiseAND(F.col("high_bits")).bitwiseOR(i))
-    ordered = windows.withColumn("high_bits", high_bits).withColumn(
-        "ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(packed))
-    )
-    same = lambda x, y: x.bitwiseXOR(y).bitwiseAND(F.col("high_bits")) == 0
-    found = F.array_compact(_with_next("ordered", lambda x, y: F.when(same(x, y), F.array(x, y))))
-    at = lambda x: x.bitwiseAND(F.bitwise_not("high_bits"))
-    covered = F.flatten(F.transform(F.flatten(found), lambda x: F.array(at(x), at(x) + 1, at(x) + 2)))
+    # Sorted by hash, equal windows are neighbours. Most texts repeat none and need no sort.
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    ordered = windows.withColumn("ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed))
+    same = lambda x, y: F.when(x["hash"] == y["hash"], F.array(x["at"], y["at"]))
+    repeats = F.flatten(F.array_compact(_with_next("ordered", same)))
+    covered = F.flatten(F.transform(repeats, lambda at: F.array(at, at + 1, at + 2)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
@@ -95,6 +94,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.when(F.col("ordered").isNull(), 0).otherwise(F.size(F.array_distinct(covered))),
         "n_lines": F.size("lines"),
         "n_stop_words": F.col("n_stop_words"),
+        "n_listed_words": F.when(F.col("listed"), F.size("words")).otherwise(0),
         "n_capitals": F.col("n_capitals"),
     }
     return ordered.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
