@@ -47,6 +47,14 @@ TITLES = (
     ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial"),
     ("cc-by-sa", "attribution", r"creative commons attribution share ?alike"),
     ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv(?:ative)?(?:s| works)"),
+    ("cc-by", "attribution", r"creative commons attribution(?: [1-4] [05])?"),
+    ("cc0-1.0", "cc0", r"cc0 1 0 universal"),
+    ("cc0-1.0", "creative commons zero", r"creative commons zero(?: v?1 0)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?v3(?: 0)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v3(?: 0)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "public licen", r"do what the fuck you want to public licen[sc]e"),
 )
@@ -56,8 +64,10 @@ SHORT_NAMES = (
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("apache-2.0", "apache", r"apache 2(?: 0)?"),
-    ("mit", "mit", r"mit(?: x11)?"),
+    # "mit" is also a German word, often before an article.
+    ("mit", "mit", r"mit(?: x11)?(?! (?:de[mnr]|eine[mnr]?) )"),
     ("isc", "isc", r"isc"),
+    ("bsd", "bsd", r"bsd"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
@@ -102,8 +112,9 @@ PRODUCT_IDS = (
     ("artistic-2.0", "artistic", r"artistic 2 0"),
 )
 
-# How a text may state a license: pattern around the name, priority, confidence.
-SPDX_FORM = (r"spdx license identifier {name}", 5, 1.0)
+# How a text may state a license: pattern around the name, priority, confidence. An identifier may follow others,
+# as in "MIT OR Apache-2.0"; the detection is the named group alone, so that it doesn't swallow those.
+SPDX_FORM = (r"spdx license identifier (?:(?:[a-z0-9]+ ){{1,6}}?(?:or|and|with) )*?(?P<name>{name})", 5, 1.0)
 STATEMENTS = (
     (r"(?:re)?licen[sc]ed (?:to you )?under (?:the |a )?(?:terms of (?:the )?)?{name}", 4, 0.95),
     (r"(?:released|distributed|published|available|provided) under (?:the |a )?{name}", 4, 0.9),
@@ -115,6 +126,7 @@ SHORT_FORMS = (
     *((form + r"(?: licen[sc]e)?", priority, confidence) for form, priority, confidence in STATEMENTS),
     (r"(?:under|see) (?:the )?{name} licen[sc]e", 2, 0.7),
     (r"{name} licen[sc]e", 1, 0.6),
+    (r"licen[sc]e {name}", 1, 0.6),
 )
 
 # Texts of licenses themselves and notices: label, keyword, pattern, priority, confidence.
@@ -130,7 +142,7 @@ NOTICES = (
 
 # Words without which no rule can match, searched first.
 GATE = (b"licen", b"creative commons", b"copyright", b"rights", b"cc", b"spdx", b"under", b"terms", b"permission", b"warranty",
-        b"redistribution", b"domain", b"proprietary", b"conditions", b"subject")
+        b"redistribution", b"domain", b"proprietary", b"conditions", b"subject", b"gpl")
 
 # Bytes outside ASCII letters and digits separate words; bytes of other characters belong to them.
 _WORD_BYTES = bytes(
@@ -200,7 +212,7 @@ def scan_text(text: str, rules: list[Rule]) -> tuple[int, list[int], set[str], s
             fixed.add(label)
             at, counted = line.find(b" %b " % phrase, at + 1), at
     found = [
-        (m.start(), m.end(), rule) for rule in rules if rule.keyword in line for m in rule.pattern.finditer(line)
+        (*m.span(m.lastgroup or 0), rule) for rule in rules if rule.keyword in line for m in rule.pattern.finditer(line)
     ]
     kept = resolve(found)
     score = max([0.5 if fixed else 0.0, *(rule.confidence for _, _, rule in kept)])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -118,15 +119,24 @@ def test_rules_measure_as_defined(docs, texts):
     for (_, text), row in by_row(quality_rules.judge_texts(docs), texts):
         words = re.findall(WORD, text or "")
         windows = list(zip(words, words[1:], words[2:]))
-        seen = {w: windows.count(w) for w in set(windows)} if len(windows) < 2000 else None
+        seen, lines = Counter(windows), [line for line in (text or "").split("\n") if re.search(WORD, line)]
         assert row["n_words"] == len(words) and row["word_chars"] == sum(map(len, words))
-        if seen is not None:
-            covered = {j for i, w in enumerate(windows) if seen[w] > 1 for j in (i, i + 1, i + 2)}
-            assert row["n_repeat_words"] == len(covered)
+        assert row["n_repeat_words"] == len({j for i, w in enumerate(windows) if seen[w] > 1 for j in (i, i + 1, i + 2)})
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
         assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert row["base_failed"] == (len(words) < 50 or 100 * row["n_repeat_words"] > 50 * len(words))
         assert not (row["kept"] and row["base_failed"])
 
 
+def test_repeated_lines_and_languages_without_stop_words(spark):
+    """A made-up text whose words are in no list, once with a repeated line."""
+    text = " ".join(f"w{i}ord" for i in range(90))
+    rows = [(1, text, "en"), (2, text, "vi"), (3, text, None), (4, f"{text}\na b\n\nc\na b\n \na b", "vi")]
+    found = {r["doc_id"]: r for r in quality_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [found[i]["failed_rules"] for i in (1, 2, 3)] == [["stop_words"], [], []]
+    assert found[4]["n_dup_lines"] == 2 and not found[1]["kept"] and found[2]["kept"]
+
+
 def _luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
@@ -230,6 +240,15 @@ def test_licenses_report_phrases_and_the_longer_name(docs, texts):
         ("licensed under the LGPL", {"lgpl"}),
         ("Licensed under the GNU GPL version 2 or later", {"gpl-2.0"}),
         ("available under Python 2.0, see the terms", set()),
+        ("Creative Commons Attribution 4.0 International", {"cc-by"}),
+        ("BSD License", {"bsd"}),
+        ("the 3-clause BSD license", {"bsd-3-clause"}),
+        ("CC0 1.0 Universal", {"cc0-1.0"}),
+        ("GPLv3", {"gpl-3.0"}),
+        ("license: mit", {"mit"}),
+        ("Eine License mit den Rechten", set()),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", {"mit", "apache-2.0"}),
+        ("SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-2.0-or-later", {"mit", "bsd-3-clause", "gpl-2.0"}),
         *(
             (f"SPDX-License-Identifier: {name}", {label or name.lower()})
             for name, label in {
