@@ -725,6 +725,26 @@ SELECT station_id, sector, count(*) AS hours, avg(pm2_5) AS pm2_5_mean,
   count_if(round(pm2_5, 9) > bound) AS high_hours, count_if(round(pm2_5, 9) > bound) / count(*) AS high_share
 FROM p JOIN q USING (station_id) GROUP BY 1, 2"""
 
+STATION_DRIFT_SQL = f"""
+WITH d AS (SELECT station_id, time, pm2_5_mean AS v FROM ({DAILY_AIR_SQL}) WHERE pm2_5_mean IS NOT NULL),
+s AS (SELECT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stations SEMI JOIN d USING (station_id)),
+ranked AS (
+  SELECT a.station_id, b.station_id AS neighbour, row_number() OVER (PARTITION BY a.station_id ORDER BY
+    round(2 * 6371000 * asin(least(1, sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+      + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))))), b.station_id) AS place
+  FROM s a JOIN s b ON a.station_id != b.station_id
+),
+dev AS (
+  SELECT own.station_id, own.time, any_value(own.v) - median(near.v) AS deviation
+  FROM d own JOIN ranked r ON r.station_id = own.station_id AND place <= 3
+  JOIN d near ON near.station_id = r.neighbour AND near.time = own.time GROUP BY 1, 2
+),
+m AS (
+  SELECT station_id, CAST(date_trunc('month', time) AS DATE) AS month, count(*) AS days, avg(deviation) AS deviation
+  FROM dev GROUP BY 1, 2
+)
+SELECT *, deviation - median(deviation) OVER (PARTITION BY station_id) AS drift FROM m"""
+
 BACKFILL_AIR_HOURS_SQL = f"""{CLEAN_BASE},
 steps AS ({UNPACK_AIR_RESPONSES_SQL}),
 latest AS (

@@ -43,10 +43,6 @@ def landing_date(ts_col: str = "ingested_at"):
     return F.date_add(epoch, F.floor(F.unix_micros(F.col(ts_col)) / 86_400_000_000).cast("int"))
 
 
-# A landing date and a station make one series number, so that cleaning and roll-ups keep the dates apart.
-BATCH_RANGE = 100_000
-
-
 class DailyTable:
     """The merge-on-read daily weather table."""
 
@@ -73,14 +69,12 @@ def _recompute(parsed: DataFrame, pending: list[int], cfg: Config) -> DataFrame:
         "station_id", "_day", F.col("landed").cast("long").alias("batch_id")
     ).distinct()
     known = rows.join(touched, ["station_id", "_day"]).where("landed <= batch_id")
-    series = known.withColumn("station_id", F.col("station_id") * BATCH_RANGE + F.col("batch_id"))
+    # A station and a landing date make one series, so that cleaning and roll-ups keep the dates apart.
+    series = known.withColumn("station_id", F.struct("station_id", "batch_id"))
     days = weather_clean(series.select(*parsed.columns), cfg).groupBy("station_id", F.to_date("time").alias("time")).agg(
         *[v.alias(k) for k, v in daily_weather_aggs().items()]
     )
-    batch = F.pmod("station_id", F.lit(BATCH_RANGE))
-    return days.withColumn("batch_id", batch).withColumn(
-        "station_id", F.expr(f"(station_id - batch_id) div {BATCH_RANGE}")
-    )
+    return days.select("station_id.*", *[c for c in days.columns if c != "station_id"])
 
 
 def _newly_spanned(fresh: DataFrame, current: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monsoon.config import DEFAULT_CONFIG
 from monsoon.functions.flags import labels_where
-from monsoon.operators import cleaning, combine, fill, pollution, quality, resample
+from monsoon.operators import cleaning, combine, drift, fill, forecast, pollution, quality, resample
 from monsoon.plans import processing, reporting
 from monsoon.schemas import AIR_MEASURES, WEATHER_MEASURES
 from monsoon.session import new_run_dir
@@ -416,19 +416,30 @@ def model_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.model_mae(model.counterfactual_series(split, daily, model.fit_weather_model(split, daily)))
 
 
-def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holiday analysis job: writes the counterfactual chart table and returns the effects."""
+def _holiday_analysis(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """The written daily table, and the folders of the holiday analysis over it."""
     from monsoon.plans import analysis
 
     daily = _written(spark, _daily_export(spark, data_dir), "daily")
-    paths = analysis.run_holiday_analysis(
-        spark,
-        daily,
-        landed.read_landed(spark, data_dir, "stations"),
-        landed.read_landed(spark, data_dir, "holidays"),
-        new_run_dir(spark, "holiday_analysis"),
-    )
-    return spark.read.parquet(paths["effect"])
+    stations = landed.read_landed(spark, data_dir, "stations")
+    holidays = landed.read_landed(spark, data_dir, "holidays")
+    return daily, analysis.run_holiday_analysis(spark, daily, stations, holidays, new_run_dir(spark, "holiday_analysis"))
+
+
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday analysis job: writes the counterfactual chart table and returns the effects."""
+    return spark.read.parquet(_holiday_analysis(spark, data_dir)[1]["effect"])
+
+
+def holiday_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Could a holiday's effect be chance? Compares it with ordinary stretches of the same year."""
+    from monsoon.operators import model
+
+    daily, paths = _holiday_analysis(spark, data_dir)
+    holidays = landed.read_landed(spark, data_dir, "holidays")
+    split = model.holiday_split(daily, landed.read_landed(spark, data_dir, "stations"), holidays)
+    effects, models = (spark.read.parquet(paths[name]) for name in ("effect", "models"))
+    return model.holiday_placebo_test(effects, split, daily, models, holidays)
 
 
 # Profiles and other views ---------------------------------------------------------------
@@ -511,6 +522,18 @@ def weather_adjusted_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return pollution.weather_adjusted_pm25(_written(spark, _daily_export(spark, data_dir), "daily"))
 
 
+def forecast_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day PM2.5 forecasts beside what was measured."""
+    tables = {"weather": daily_weather(spark, data_dir), "air": daily_air(spark, data_dir)}
+    return forecast.forecast_pm25(**{name: _written(spark, days, f"daily_{name}") for name, days in tables.items()})
+
+
+def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly deviation of each PM2.5 sensor from its nearest neighbours."""
+    days = _written(spark, daily_air(spark, data_dir).select("station_id", "time", "pm2_5_mean"), "daily_air")
+    return drift.station_drift(days, landed.read_landed(spark, data_dir, "stations"))
+
+
 def backfill_air_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly air series, completed from API responses."""
     return combine.backfill_air_hours(

@@ -64,11 +64,11 @@ class BatchTable:
     def append_batches(self, df: DataFrame, batch_ids: list[int]) -> None:
         """Write the rows of several new batches, told apart by ``batch_id``, in one job and commit each.
 
-        The commits appear together, in one file; until then no reader sees any of the rows.
+        A batch with many rows is split over several tasks. The commits appear together, in one file; until then no reader sees any of the rows.
         """
         attempt = uuid.uuid4().hex
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "batch_id")
-        rows.withColumn("attempt", F.lit(attempt)).repartition("batch_id").write.mode("append").partitionBy(
+        rows.withColumn("attempt", F.lit(attempt)).hint("rebalance", F.col("batch_id")).write.mode("append").partitionBy(
             "batch_id", "attempt"
         ).parquet(f"{self.path}/data")
         self._commit(batch_ids, attempt)

@@ -88,6 +88,7 @@ CASES = {
         sql.POLLUTION_BY_WIND_SECTOR_SQL,
         ["station_id", "sector"],
     ),
+    "station_drift": (jobs.station_drift, sql.STATION_DRIFT_SQL, ["station_id", "month"]),
     "backfill_air_hours": (jobs.backfill_air_hours, sql.BACKFILL_AIR_HOURS_SQL, ["station_id", "time"]),
     "air_steps_with_weather": (
         jobs.air_steps_with_weather,

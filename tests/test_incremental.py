@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from monsoon.operators.cleaning import weather_clean
 from monsoon.operators.resample import daily_weather
 from monsoon.plans import incremental
@@ -27,3 +29,11 @@ def test_restart_and_replay_end_in_the_batch_result(spark, small_dir, tmp_path):
     assert _rows(incremental.apply_batches(spark, raw, path, days[:3]).current()) == after
     parsed = landed.parse_weather(raw).where("time is not null")
     assert after == _rows(daily_weather(weather_clean(parsed)))
+
+
+def test_hashed_station_ids(spark, small_dir, tmp_path):
+    """Ids may fill all 64 bits."""
+    raw = landed.read_landed(spark, small_dir, "weather_obs").where("ingested_at < '2023-01-05'")
+    hashed = raw.withColumn("station_id", F.xxhash64("station_id"))
+    table = incremental.run_incremental(spark, hashed, str(tmp_path / "daily")).current()
+    assert _rows(table) == _rows(daily_weather(weather_clean(landed.parse_weather(hashed).where("time is not null"))))
