@@ -43,6 +43,9 @@ def nearest_weather(steps: DataFrame, weather: DataFrame, max_gap_seconds: int =
     A reading may lie ``max_gap_seconds`` before or after; of two equally near ones the earlier is taken. Steps and
     readings meet in slots as long as that gap, so a step only sees the readings around it. Steps without
     a match are kept.
+
+    Unpacked steps are far more than the packed responses by whose size Spark would choose a join, so both
+    joins are told to shuffle: no side is gathered in the driver.
     """
     gap = max_gap_seconds * 1_000_000
     micros = local_epoch_micros(F.col("time"), 0)
@@ -55,7 +58,7 @@ def nearest_weather(steps: DataFrame, weather: DataFrame, max_gap_seconds: int =
     )
     off = F.col("weather_at") - F.col("at")
     found = (
-        looked.join(readings, ["station_id", "slot"])
+        looked.hint("merge").join(readings, ["station_id", "slot"])
         .where(F.abs(off) <= gap)
         .groupBy("response_id", "step")
         .agg(
@@ -71,7 +74,7 @@ def nearest_weather(steps: DataFrame, weather: DataFrame, max_gap_seconds: int =
             *[f"nearest.{m}" for m in WEATHER_MEASURES],
         )
     )
-    return steps.join(found, ["response_id", "step"], "left").select(
+    return steps.hint("merge").join(found, ["response_id", "step"], "left").select(
         "response_id", "station_id", "step", "time", *AIR_MEASURES, "weather_time", "offset_s", *WEATHER_MEASURES
     )
 
