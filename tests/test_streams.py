@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,10 +58,27 @@ def _same(result, data_dir, statement, key):
         ("stream_rule_counts", jobs.stream_rule_counts, sql.STREAM_RULE_COUNTS_SQL, ["station_id", "id"]),
     ],
 )
-def test_several_batches(spark, odd_dir, split_dir, name, job, statement, key):
+def test_several_batches(spark, odd_dir, split_dir, monkeypatch, name, job, statement, key):
+    monkeypatch.setattr(weather, "landed_stream", partial(weather.landed_stream, files_per_batch=1))
     _same(job(spark, split_dir), odd_dir, statement, key)
 
 
+@pytest.mark.parametrize(
+    "run,name,schema,table",
+    [
+        (air.run_air_feed, "air_obs", AIR_OBS, "flagged"),
+    ],
+)
+def test_waiting_files_make_one_batch(spark, odd_dir, tmp_path, run, name, schema, table):
+    """However many files wait, the feed goes through its jobs once."""
+    rows = pq.read_table(f"{odd_dir}/{name}.parquet")
+    os.makedirs(f"{tmp_path}/{name}.parquet")
+    for i in range(3):
+        pq.write_table(rows.slice(i * 20, 20 if i < 2 else None), f"{tmp_path}/{name}.parquet/part-{i}.parquet")
+    feed = run(spark, weather.landed_stream(spark, str(tmp_path), name, schema), new_run_dir(spark, "test_backlog"))
+    assert getattr(feed, table).last_committed() == 0
+
+
 def test_daily_feed_goes_on_after_a_stop(spark, odd_dir, tmp_path):
     """Three files, a look at the result, then the other two: no day is lost or closed too early."""
     out = new_run_dir(spark, "test_daily_feed")
