@@ -13,9 +13,9 @@ import pytest
 import compare
 from monsoon.plans import duckdb_sql as sql
 from monsoon.plans import jobs
-from monsoon.schemas import AIR_OBS
+from monsoon.schemas import AIR_OBS, AIR_RESPONSES, WEATHER_OBS
 from monsoon.session import new_run_dir
-from monsoon.streaming import air, daily, weather
+from monsoon.streaming import air, daily, responses, weather
 
 PARTS = 5
 
@@ -67,6 +67,7 @@ def test_several_batches(spark, odd_dir, split_dir, monkeypatch, name, job, stat
     "run,name,schema,table",
     [
         (air.run_air_feed, "air_obs", AIR_OBS, "flagged"),
+        (daily.run_daily_feed, "weather_obs", WEATHER_OBS, "daily"),
     ],
 )
 def test_waiting_files_make_one_batch(spark, odd_dir, tmp_path, run, name, schema, table):
