@@ -69,6 +69,7 @@ def test_several_batches(spark, odd_dir, split_dir, monkeypatch, name, job, stat
         (air.run_air_feed, "air_obs", AIR_OBS, "flagged"),
         (daily.run_daily_feed, "weather_obs", WEATHER_OBS, "daily"),
         (weather.run_weather_feed, "weather_obs", WEATHER_OBS, "flagged"),
+        (responses.run_response_feed, "air_responses", AIR_RESPONSES, "hourly"),
     ],
 )
 def test_waiting_files_make_one_batch(spark, odd_dir, tmp_path, run, name, schema, table):
