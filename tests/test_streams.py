@@ -72,6 +72,7 @@ def test_several_batches(spark, odd_dir, split_dir, monkeypatch, name, job, stat
         (responses.run_response_feed, "air_responses", AIR_RESPONSES, "hourly"),
         (weather.run_weather_feed, "weather_obs", WEATHER_OBS, "first_arrivals"),
         (weather.run_weather_feed, "weather_obs", WEATHER_OBS, "counts"),
+        (daily.run_daily_feed, "weather_obs", WEATHER_OBS, "late"),
     ],
 )
 def test_waiting_files_make_one_batch(spark, odd_dir, tmp_path, run, name, schema, table):
