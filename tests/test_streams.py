@@ -73,6 +73,7 @@ def test_several_batches(spark, odd_dir, split_dir, monkeypatch, name, job, stat
         (weather.run_weather_feed, "weather_obs", WEATHER_OBS, "first_arrivals"),
         (weather.run_weather_feed, "weather_obs", WEATHER_OBS, "counts"),
         (daily.run_daily_feed, "weather_obs", WEATHER_OBS, "late"),
+        (daily.run_daily_feed, "weather_obs", WEATHER_OBS, "on_time"),
     ],
 )
 def test_waiting_files_make_one_batch(spark, odd_dir, tmp_path, run, name, schema, table):
