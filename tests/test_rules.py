@@ -93,3 +93,21 @@ def test_a_reading_at_half_past_fills_no_hour(spark):
     hours = spark.createDataFrame(times, "station_id long, time string").withColumn("time", F.col("time").cast("timestamp_ntz"))
     assert [r["time"].hour for r in quality.missing_hours(hours, cfg).orderBy("time").collect()] == [1, 2]
     assert quality.missing_hour_counts(hours, cfg).first()["gap_hours"] == 2
+
+
+def _scans(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+
+
+def test_gap_hours_before_between_and_after_readings(spark):
+    """Whole days without readings are gaps too, and the readings are read once."""
+    cfg = Config(period_start="2024-01-02 00:00:00", period_end="2024-01-05 22:00:00")
+    times = [(1, "2024-01-03 05:00:00"), (1, "2024-01-03 05:00:00"), (1, "2024-01-05 22:00:00"), (2, "2023-05-01 00:00:00")]
+    readings = spark.createDataFrame(times, "station_id long, time string").withColumn("time", F.col("time").cast("timestamp_ntz"))
+    gaps = quality.missing_hours(readings, cfg)
+    found = [(r.station_id, r.time) for r in gaps.collect()]
+    period = [dt.datetime(2024, 1, 2) + dt.timedelta(hours=h) for h in range(95)]
+    seen = {dt.datetime(2024, 1, 3, 5), dt.datetime(2024, 1, 5, 22)}
+    assert sorted(found) == [(1, t) for t in period if t not in seen] + [(2, t) for t in period]
+    assert dict(gaps.dtypes)["time"] == "timestamp_ntz"
+    assert _scans(gaps) == 1
