@@ -111,3 +111,11 @@ def test_gap_hours_before_between_and_after_readings(spark):
     assert sorted(found) == [(1, t) for t in period if t not in seen] + [(2, t) for t in period]
     assert dict(gaps.dtypes)["time"] == "timestamp_ntz"
     assert _scans(gaps) == 1
+
+
+def test_monthly_rates_read_the_flagged_rows_once(spark):
+    rows = [(1, "2024-01-03", ["A", "B", "A"]), (1, "2024-01-09", ["A"]), (1, "2024-01-10", []), (1, "2024-02-01", [])]
+    flagged = spark.createDataFrame(rows, "station_id long, time string, qa_flags array<string>")
+    rates = quality.flag_rates_monthly(flagged.withColumn("time", F.col("time").cast("timestamp_ntz")), "weather")
+    assert sorted((str(r.month), r.id, r.flagged, r.rows) for r in rates.collect()) == [("2024-01-01", "A", 2, 3), ("2024-01-01", "B", 1, 3)]
+    assert _scans(rates) == 1
