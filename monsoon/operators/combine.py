@@ -48,11 +48,12 @@ def nearest_weather(steps: DataFrame, weather: DataFrame, max_gap_seconds: int =
     joins are told to shuffle: no side is gathered in the driver.
     """
     gap = max_gap_seconds * 1_000_000
+    # Slots are never null. A join on a nullable one would test it on every landed reading, parsing its time once more.
     micros = local_epoch_micros(F.col("time"), 0)
     slot = F.floor(F.col("at") / gap)
     readings = weather.select(
         "station_id", F.col("time").alias("weather_time"), micros.alias("weather_at"), *WEATHER_MEASURES
-    ).withColumn("slot", F.floor(F.col("weather_at") / gap))
+    ).withColumn("slot", F.coalesce(F.floor(F.col("weather_at") / gap), F.lit(0)))
     looked = steps.select("response_id", "step", "station_id", micros.alias("at")).withColumn(
         "slot", F.explode(F.sequence(slot - 1, slot + 1))
     )
