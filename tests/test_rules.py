@@ -119,3 +119,23 @@ def test_monthly_rates_read_the_flagged_rows_once(spark):
     rates = quality.flag_rates_monthly(flagged.withColumn("time", F.col("time").cast("timestamp_ntz")), "weather")
     assert sorted((str(r.month), r.id, r.flagged, r.rows) for r in rates.collect()) == [("2024-01-01", "A", 2, 3), ("2024-01-01", "B", 1, 3)]
     assert _scans(rates) == 1
+
+
+def test_time_texts_with_awkward_dates_and_offsets(spark):
+    """Made-up texts: the wall clock at +07:00, or null where no such date, time or layout exists."""
+    from monsoon.functions.parsing import parse_local_time
+
+    cases = {
+        "2024-02-29 23:30:00": "2024-03-01 06:30:00",
+        "2024-02-29T23:30:00+07:00": "2024-02-29 23:30:00",
+        " 2024-01-01 00:00:00-03:30\t": "2024-01-01 10:30:00",
+        "2023-02-29 10:00:00": None,
+        "2024-13-01 10:00:00+07:00": None,
+        "2024-01-01 24:00:00": None,
+        "2024-01-01 10:00": None,
+        "2024-1-01 10:00:00": None,
+        "0000-00-00 00:00:00": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = rows.select("text", parse_local_time(F.col("text"), 7 * 3600).cast("string").alias("time")).collect()
+    assert {r.text: r.time for r in found} == cases
