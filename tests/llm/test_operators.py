@@ -7,7 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -62,6 +62,20 @@ def test_perfect_hash_fills_all_slots():
     assert table.find(b"other") is None and bpe.PerfectHash([]).find(b"") is None
 
 
+def test_whole_texts_are_encoded_like_pieces():
+    """Texts with and without runs of white space, made up for the test, have the ids of the library's own pattern."""
+    with open(RANKS, "rb") as file:
+        tokens = bpe.read_ranks(file.read())
+    coder, pieces = packing.LibraryBpe(tokens), bpe.ByteBpe(tokens)
+    parts = ["a", "The", "é", "漢", "12", "'s", ".", " ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "\u200b"]
+    for chosen in product(parts, repeat=3):
+        text = "".join(chosen)
+        assert coder.encode(text) == pieces.encode(text), repr(text)
+    # A text without such runs is split without looking ahead.
+    coder.encode_any = None
+    assert coder.encode("one two\nthree ") == pieces.encode("one two\nthree ")
+
+
 def test_packing_places_every_token_once(docs, texts):
     rows = packing.pack_documents(docs, RANKS).collect()
     whole = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
