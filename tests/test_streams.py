@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import time
@@ -9,12 +10,15 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import compare
+from monsoon.operators import quality
 from monsoon.plans import duckdb_sql as sql
 from monsoon.plans import jobs
 from monsoon.schemas import AIR_OBS, AIR_RESPONSES, WEATHER_OBS
 from monsoon.session import new_run_dir
+from monsoon.sources import landed
 from monsoon.streaming import air, daily, responses, weather
 
 PARTS = 5
@@ -110,3 +114,30 @@ def test_air_flags_do_not_depend_on_files_or_stops(spark, odd_dir, tmp_path, shu
         feed = air.run_air_feed(spark, weather.landed_stream(spark, str(tmp_path), "air_obs", AIR_OBS), out)
     assert (feed.revised.read().count() > 0) == shuffled
     _same(feed.flags(), odd_dir, sql.STREAM_AIR_FLAGS_SQL, ["src_seq"])
+
+
+@pytest.fixture
+def landed_readings(spark, tmp_path):
+    """A folder with the weather readings of one station: a repeated hour, a missing value, a text and another offset."""
+    hours = [("00:00:00+07:00", "20.5"), ("00:00:00+07:00", "21.5"), ("01:00:00+07:00", ""), ("19:00:00", "x"), ("03:00:00+07:00", "50")]
+    landed_at = dt.datetime(2023, 1, 3, tzinfo=dt.timezone.utc)
+    rows = [
+        (i, 1, f"2023-01-02 {hour}", temp, "0.0", "0.0", "10", "1000", "a.csv", landed_at) for i, (hour, temp) in enumerate(hours)
+    ]
+    spark.createDataFrame(rows, WEATHER_OBS).write.parquet(f"{tmp_path}/weather_obs.parquet")
+    return str(tmp_path)
+
+
+def test_flagging_a_batch_joins_no_texts(spark, landed_readings):
+    good = landed.parsed_weather(spark, landed_readings)
+    hours = good.groupBy(*weather.KEYS).agg(F.min("src_seq").alias("first_src_seq"), F.lit(True).alias("_new"))
+    flagged = weather.flag_batch(good, hours)
+    assert {kind for _, kind in flagged.dtypes} == {"bigint", "timestamp_ntz", "double", "boolean", "array<string>"}
+    flags = {r["src_seq"]: r["qa_flags"] for r in flagged.collect()}
+    assert flags == {
+        0: ["W-LOGIC-1"],
+        1: ["W-LOGIC-1", "GEN-DUP-1"],
+        2: ["W-LOGIC-1", "MISSING-1"],
+        3: ["W-LOGIC-1", "DTYPE-1", "GEN-TZ-1"],
+        4: ["W-BOUND-1", "W-LOGIC-1"],
+    }
