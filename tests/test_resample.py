@@ -89,3 +89,13 @@ def test_month_weekday_heatmap_matches_pandas(spark, odd_dir):
     for (st, month, wd), v in want.items():
         cell = got.loc[(st, month), WEEKDAY_LABELS[wd]]
         assert (pd.isna(v) and pd.isna(cell)) or math.isclose(cell, v, rel_tol=1e-9)
+
+
+def test_daily_quantiles_share_one_aggregate(spark):
+    rows = spark.sql("""select 1L as station_id, timestamp_ntz'2023-01-01 00:00:00' + make_interval(0, 0, 0, 0, id) as time,
+        cast(id as double) as temp, 0d as prcp, 1d as wspd, 10d as wdir, 1000d as pres,
+        if(id = 3, array('B', 'A'), cast(array() as array<string>)) as qa_flags from range(21)""")
+    days = resample.daily_weather(rows)
+    assert days._jdf.queryExecution().sparkPlan().toString().count("partial_percentile(") == 1
+    row = days.first()
+    assert (row["temperature_p50"], row["temperature_p95"], row["qa_flags"]) == (10.0, 19.0, ["A", "B"])

@@ -141,3 +141,13 @@ def test_flagging_a_batch_joins_no_texts(spark, landed_readings):
         3: ["W-LOGIC-1", "DTYPE-1", "GEN-TZ-1"],
         4: ["W-BOUND-1", "W-LOGIC-1"],
     }
+
+
+def test_open_days_are_rolled_up_from_one_read(spark, landed_readings):
+    """The readings kept by the feed are scanned once, not joined with their own list of days."""
+    stream = weather.landed_stream(spark, landed_readings, "weather_obs")
+    feed = daily.run_daily_feed(spark, stream, new_run_dir(spark, "test_one_read"))
+    current = feed.current()
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation [" in line and "time_text#" in line]) == 1
+    assert current.count() == 2
