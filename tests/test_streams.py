@@ -143,6 +143,13 @@ def test_flagging_a_batch_joins_no_texts(spark, landed_readings):
     }
 
 
+def test_flagging_a_batch_sorts_no_readings(spark, landed_readings):
+    good = landed.parsed_weather(spark, landed_readings)
+    hours = good.groupBy(*weather.KEYS).agg(F.min("src_seq").alias("first_src_seq"), F.lit(True).alias("_new"))
+    plan = weather.flag_batch(good, hours)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_open_days_are_rolled_up_from_one_read(spark, landed_readings):
     """The readings kept by the feed are scanned once, not joined with their own list of days."""
     stream = weather.landed_stream(spark, landed_readings, "weather_obs")
