@@ -25,7 +25,7 @@ from monsoon.config import DEFAULT_CONFIG, Config
 from monsoon.functions.flags import empty_flags
 from monsoon.operators.cleaning import weather_clean
 from monsoon.operators.resample import daily_weather_aggs, densify
-from monsoon.sources.landed import parse_weather
+from monsoon.sources.landed import parse_weather, readable
 from monsoon.streaming.daily import DAILY
 from monsoon.streaming.ledger import BatchTable
 
@@ -110,7 +110,7 @@ def apply_batches(
     pending = sorted({batch_number(d) for d in landing_days} - applied)
     if not pending:
         return table
-    parsed = parse_weather(weather_obs, cfg).where(F.col("time").isNotNull())
+    parsed = readable(parse_weather(weather_obs, cfg))
     fresh = _recompute(parsed, pending, cfg)
     empty = _newly_spanned(fresh, table.current())
     table.deltas.append_batches(fresh.unionByName(empty), pending)

@@ -150,6 +150,16 @@ def test_flagging_a_batch_sorts_no_readings(spark, landed_readings):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_times_are_read_once(spark, landed_readings):
+    """Dropping unreadable times doesn't parse the texts again."""
+    raw = landed.read_landed(spark, landed_readings, "weather_obs")
+    bad = raw.withColumn("time_text", F.lit("2023-02-30 00:00:00")).withColumn("src_seq", F.col("src_seq") + 100)
+    rows = landed.readable(landed.parse_weather(raw.unionByName(bad)))
+    assert sorted(r["src_seq"] for r in rows.select("src_seq").collect()) == [0, 1, 2, 3, 4]
+    plan = landed.parsed_weather(spark, landed_readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{4}-[0-9]{2}-[0-9]{2}") == 1
+
+
 def test_open_days_are_rolled_up_from_one_read(spark, landed_readings):
     """The readings kept by the feed are scanned once, not joined with their own list of days."""
     stream = weather.landed_stream(spark, landed_readings, "weather_obs")
